@@ -2,50 +2,43 @@
 
 Numbering rows per key needs a total order per key, and a key (a channel) can
 hold a large share of all rows. Instead of ``Window.partitionBy(key)``, which
-sorts a whole key in one task, rows are range-partitioned on ``(key, order)``
-so that a hot key spans many tasks. Within a sorted partition
-``monotonically_increasing_id`` is consecutive, so a row's ordinal is its
-position in its partition's run of the key plus the row counts of the same
-key in earlier partitions. Those counts come from a small partial aggregate
-(one row per partition and key) and are joined back; adaptive execution
-broadcasts that table when its measured size is small and shuffles otherwise.
+sorts a whole key in one task, rows are numbered within time segments of the
+key (see ``segments``), and each segment adds the row counts of the key's
+earlier segments. Those counts come from a partial aggregate with one row per
+segment and are joined back; adaptive execution broadcasts that table when
+its measured size is small and shuffles otherwise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _key_match(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[key].eqNullSafe(right[key])
+from logstream.operators.segments import DEFAULT_SPAN_MS, segment_of
 
 
 def number_in_order(df: DataFrame, key: str, order: Sequence[str],
-                    ordinal_col: str = "ordinal", num_partitions: int | None = None) -> DataFrame:
+                    ordinal_col: str = "ordinal", span_ms: int = DEFAULT_SPAN_MS) -> DataFrame:
     """Add ``ordinal``: the 1-based position of each row among its key's rows by ``order``.
 
-    Null is its own key. Rows equal in ``order`` are numbered in an arbitrary
-    but consistent order, which suits identical copies of one record.
+    ``order[0]`` is a time (or a number in milliseconds) that ``order`` sorts
+    first. Rows are numbered within segments of ``span_ms`` of that time, and
+    each segment adds the row counts of the key's earlier segments. Null is
+    its own key. Rows equal in ``order`` are numbered in an arbitrary order,
+    which suits identical copies of one record.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, key, *order)
-              .sortWithinPartitions(key, *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_rid", F.monotonically_increasing_id()))
-    runs = ranged.groupBy("_pid", key).agg(F.min("_rid").alias("_first_rid"),
-                                          F.count(F.lit(1)).alias("_run_len"))
-    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = df.withColumn("_seg", segment_of(df, order[0], span_ms))
+    in_segment = Window.partitionBy(key, "_seg").orderBy(*order)
+    local = seg.withColumn("_local", F.row_number().over(in_segment))
+    runs = seg.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_run_len"))
+    earlier = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_run_len").over(earlier), F.lit(0)))
-    runs = runs.select(F.col("_pid").alias("_rpid"), F.col(key).alias("_rkey"),
-                       "_first_rid", "_offset")
-    joined = ranged.join(runs, (ranged["_pid"] == runs["_rpid"]) & ranged[key].eqNullSafe(runs["_rkey"]))
-    ordinal = (F.col("_rid") - F.col("_first_rid") + 1 + F.col("_offset")).cast("bigint")
-    return joined.withColumn(ordinal_col, ordinal).drop("_pid", "_rid", "_rpid", "_rkey",
-                                                       "_first_rid", "_offset")
+    runs = runs.select(F.col(key).alias("_rkey"), F.col("_seg").alias("_rseg"), "_offset")
+    joined = local.join(runs, local[key].eqNullSafe(runs["_rkey"]) & (local["_seg"] == runs["_rseg"]))
+    ordinal = (F.col("_local") + F.col("_offset")).cast("bigint")
+    return joined.withColumn(ordinal_col, ordinal).drop("_seg", "_local", "_rkey", "_rseg", "_offset")
 
 
 def running_counts(df: DataFrame, key: str, order: Sequence[str],

@@ -1,12 +1,11 @@
 """Gap sessions per key, computed without sending a whole key to one task.
 
 A session is a maximal run of a key's rows, in time order, whose consecutive
-times differ by at most ``gap`` (exactly ``gap`` still merges). Rows are
-range-partitioned on ``(key, ts)`` so a hot key spans many tasks. Each task's
-run of a key is a segment: breaks inside a segment come from ``lag``; whether
-a segment's first row starts a session, and which session a segment
-continues, come from a small per-segment table (one row per partition and key)
-ordered by partition. Each row then carries its session's start time, and a
+times differ by at most ``gap`` (exactly ``gap`` still merges). A key's rows
+are cut into time segments (see ``segments``) so a hot key spans many tasks.
+Breaks inside a segment come from ``lag``; whether a segment's first row
+starts a session, and which session a segment continues, come from a table
+with one row per segment, ordered by segment. Each row then carries its session's start time, and a
 final partial aggregate per ``(key, session_start)`` builds the sessions.
 """
 
@@ -17,28 +16,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logstream.operators.segments import DEFAULT_SPAN_MS, segment_of
+
 
 def assign_sessions(df: DataFrame, key: str, ts: str, gap_ms: int,
-                    num_partitions: int | None = None) -> DataFrame:
-    """Add ``session_start`` (ms): the first ``ts`` of the row's session within its key."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, ts).withColumn("_pid", F.spark_partition_id())
-    in_segment = Window.partitionBy("_pid", key).orderBy(ts)
+                    span_ms: int = DEFAULT_SPAN_MS) -> DataFrame:
+    """Add ``session_start`` (ms): the first ``ts`` of the row's session within its key.
+
+    ``ts`` is in epoch milliseconds. Rows are processed in segments of
+    ``span_ms`` of ``ts`` per key.
+    """
+    seg = df.withColumn("_seg", segment_of(df, ts, span_ms))
+    in_segment = Window.partitionBy(key, "_seg").orderBy(ts)
     upto = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag(ts).over(in_segment)
-    local = ranged.withColumn("_prev", prev)
+    local = seg.withColumn("_prev", F.lag(ts).over(in_segment))
     inner_break = F.col("_prev").isNotNull() & ((F.col(ts) - F.col("_prev")) > gap_ms)
     local = local.withColumn("_local_start", F.max(F.when(inner_break, F.col(ts))).over(upto))
 
-    segments = local.groupBy("_pid", key).agg(
+    segments = local.groupBy(key, "_seg").agg(
         F.min(ts).alias("_seg_min"),
         F.max(ts).alias("_seg_max"),
         F.max(F.when(inner_break, F.col(ts))).alias("_seg_last_break"),
     )
-    by_pid = Window.partitionBy(key).orderBy("_pid")
-    before = by_pid.rowsBetween(Window.unboundedPreceding, -1)
-    segments = segments.withColumn("_prev_max", F.lag("_seg_max").over(by_pid))
+    by_seg = Window.partitionBy(key).orderBy("_seg")
+    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.withColumn("_prev_max", F.lag("_seg_max").over(by_seg))
     first_breaks = F.col("_prev_max").isNull() | ((F.col("_seg_min") - F.col("_prev_max")) > gap_ms)
     segments = segments.withColumn("_first_breaks", first_breaks)
     segments = segments.withColumn(
@@ -46,14 +48,14 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap_ms: int,
         F.coalesce(F.col("_seg_last_break"), F.when(F.col("_first_breaks"), F.col("_seg_min"))))
     segments = segments.withColumn("_carry", F.last("_seg_last_start", ignorenulls=True).over(before))
     segments = segments.select(
-        F.col("_pid").alias("_spid"), F.col(key).alias("_skey"),
+        F.col(key).alias("_skey"), F.col("_seg").alias("_sseg"),
         F.when(F.col("_first_breaks"), F.col("_seg_min")).otherwise(F.col("_carry")).alias("_head"))
 
-    joined = local.join(segments, (local["_pid"] == segments["_spid"])
-                        & local[key].eqNullSafe(segments["_skey"]))
+    joined = local.join(segments, local[key].eqNullSafe(segments["_skey"])
+                        & (local["_seg"] == segments["_sseg"]))
     start = F.coalesce(F.col("_local_start"), F.col("_head"))
     return joined.withColumn("session_start", start).drop(
-        "_pid", "_prev", "_local_start", "_spid", "_skey", "_head")
+        "_seg", "_prev", "_local_start", "_skey", "_sseg", "_head")
 
 
 def session_counts(df: DataFrame, key: str, ts: str, gap_ms: int,

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # CSV options that keep tokens byte-exact: no header, quotes where needed,
 # no white-space trimming on write or read, and quoted multi-line fields.
+# The null marker is a single space, which no space-split token can equal, so
+# an empty token (written as "") reads back as an empty string, not null.
 CSV_OPTIONS = {
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
@@ -21,7 +23,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": None,
+    "nullValue": " ",
 }
 
 
