@@ -55,8 +55,7 @@ def parse_log_value(value: Column) -> Column:
 
 def ends_with_brace(value: Column) -> Column:
     """True when the text, without trailing JSON white space, ends with ``}``."""
-    trimmed = F.regexp_replace(value, r"[ \t\n\r]+\z", "")
-    return F.endswith(trimmed, F.lit("}"))
+    return F.endswith(F.rtrim(value, F.lit(" \t\n\r")), F.lit("}"))
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:

@@ -45,7 +45,13 @@ def classify_startup(messages: DataFrame, value_col: str = "value") -> DataFrame
     decoded columns are null on rejected rows.
     """
     value = F.col(value_col)
-    parsed = messages.withColumn("_parsed", parse_log_value(value))
+    # The parse stays in its own projection. Its output keeps a non-deterministic
+    # column, ``_part`` (the partition id), that the valid/rejected filters
+    # reference; the optimizer does not push a filter through a projection with
+    # a non-deterministic column, so it cannot inline (and re-run) the parse in
+    # every predicate.
+    parsed = messages.select("*", parse_log_value(value).alias("_parsed"),
+                             F.spark_partition_id().alias("_part"))
     log = F.get(F.col("_parsed"), 0)
     is_object = is_json_object(value, F.col("_parsed"))
     staged = parsed.select(
@@ -69,18 +75,27 @@ def classify_startup(messages: DataFrame, value_col: str = "value") -> DataFrame
         F.col("_ts").alias("ts"),
         epoch_ms_to_timestamp(F.col("_ts")).alias("event_time"),
         "reason",
+        "_part",
     )
 
 
+def _valid(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull() & (F.col("_part") >= 0))
+
+
+def _rejected(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull() & (F.col("_part") >= 0))
+
+
 def decoded_logs(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The valid rows of ``classify_startup``: topic position, log fields, ts, event_time."""
     cols = POSITION_COLUMNS + list(extra or []) + DECODED_LOG_COLUMNS
-    return classified.where(F.col("reason").isNull()).select(*cols)
+    return _valid(classified).select(*cols)
 
 
 def rejected_logs(classified: DataFrame) -> DataFrame:
     """The rejected rows of ``classify_startup``: position, value as given, reason."""
-    return classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return _rejected(classified).select(*REJECT_COLUMNS)
 
 
 def decode_startup(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -95,7 +110,7 @@ def classify_event_lines(lines: DataFrame, value_col: str = "value") -> DataFram
     two fields and field 2 is an integer that fits in 64 bits.
     """
     fields = space_fields(F.col(value_col))
-    staged = lines.withColumn("_fields", fields)
+    staged = lines.select("*", fields.alias("_fields"), F.spark_partition_id().alias("_part"))
     n_fields = F.size(F.col("_fields"))
     ts = event_ts(F.col("_fields"))
     staged = staged.withColumn(
@@ -110,17 +125,18 @@ def classify_event_lines(lines: DataFrame, value_col: str = "value") -> DataFram
         F.when(valid, F.lit(1).cast("bigint")).alias("weight"),
         F.when(valid, event_time(ts)).alias("event_time"),
         "reason",
+        "_part",
     )
 
 
 def parsed_events(classified: DataFrame) -> DataFrame:
     """The valid rows of ``classify_event_lines``."""
-    return classified.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    return _valid(classified).select(*EVENT_COLUMNS)
 
 
 def rejected_events(classified: DataFrame) -> DataFrame:
     """The rejected rows of ``classify_event_lines``, with the line as given."""
-    return classified.where(F.col("reason").isNotNull()).select(*EVENT_REJECT_COLUMNS)
+    return _rejected(classified).select(*EVENT_REJECT_COLUMNS)
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
