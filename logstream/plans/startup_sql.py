@@ -192,3 +192,9 @@ MESSAGE_ARCHIVE_MINUTE_PARQUET_SQL = """
 SELECT strftime(arrival_ts AT TIME ZONE 'UTC', '%Y-%m-%d--%H%M') AS bucket, value
 FROM startup_messages WHERE value IS NOT NULL
 """
+
+MESSAGE_ARCHIVE_SEQUENCE_LA_SQL = """
+SELECT strftime(arrival_ts AT TIME ZONE 'America/Los_Angeles', '%Y-%m-%d--%H%M') AS bucket,
+       kafka_partition AS rec_key, value
+FROM startup_messages WHERE value IS NOT NULL
+"""

@@ -402,9 +402,9 @@ def startup_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     url = _derby_url(replay)
     cols = ["kafka_partition", "kafka_offset", "mid", "uid", "ch", "ts"]
     relational.create_table(spark, url, "startup_log_keyed",
-                            "kafka_partition INT NOT NULL, kafka_offset BIGINT NOT NULL, "
-                            "mid CLOB, uid CLOB, ch CLOB, ts BIGINT, "
-                            "PRIMARY KEY (kafka_partition, kafka_offset)")
+                            '"kafka_partition" INT NOT NULL, "kafka_offset" BIGINT NOT NULL, '
+                            '"mid" CLOB, "uid" CLOB, "ch" CLOB, "ts" BIGINT, '
+                            'PRIMARY KEY ("kafka_partition", "kafka_offset")')
     handler = relational.upsert_handler(url, "startup_log_keyed", ["kafka_partition", "kafka_offset"], cols)
 
     def start(stream):

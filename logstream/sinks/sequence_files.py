@@ -47,7 +47,7 @@ def read_sequence_archive(spark: SparkSession, root: str) -> DataFrame:
         if not name.startswith("bucket="):
             continue
         bucket = name.split("=", 1)[1]
-        records = sc.sequenceFile(f"{status.getPath().toString()}/*",
+        records = sc.sequenceFile(f"{status.getPath().toString()}/*/part-*",
                                   "org.apache.hadoop.io.IntWritable", "org.apache.hadoop.io.Text")
         rdds.append(records.map(lambda kv, b=bucket: (b, int(kv[0]), kv[1])))
     schema = "bucket STRING, rec_key INT, value STRING"
