@@ -182,3 +182,27 @@ def latest_by_key(spark, table: str, keys: Sequence[str], columns: Sequence[str]
     values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_ID_COL).alias("_v"))
     return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
+
+
+def live_arrival_counts(stream: DataFrame, key: str = "ch", size: str = "10 seconds",
+                        slide: str | None = "5 seconds", heartbeat_per_second: int = 1) -> DataFrame:
+    """Rows per key in processing-time windows of the wall clock, closing while input is idle.
+
+    Each row is stamped with the time its micro-batch runs. A ``rate`` stream of
+    zero-weight heartbeat rows is merged in, so the watermark keeps advancing
+    and windows close even when no log arrives. Heartbeats carry weight 0 and
+    windows holding only heartbeats are removed after aggregating (a filter on
+    the heartbeat key itself could be pushed below the aggregate). Keep the
+    trigger interval well under ``slide``: all rows of a micro-batch share one
+    timestamp.
+    """
+    spark = stream.sparkSession
+    beats = (spark.readStream.format("rate").option("rowsPerSecond", heartbeat_per_second).load()
+             .select(F.lit(None).cast(stream.schema[key].dataType).alias(key),
+                     F.lit(0).cast("long").alias("_weight")))
+    rows = stream.select(key, F.lit(1).cast("long").alias("_weight")).unionByName(beats)
+    stamped = rows.withColumn("arrival_time", F.current_timestamp())
+    counted = windows.window_aggregate(windows.with_watermark(stamped, "arrival_time", "0 seconds"),
+                                       [key], "arrival_time", size, slide,
+                                       [F.sum("_weight").alias("cnt")])
+    return counted.where(F.col("cnt") > 0)
