@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstream.operators.segments import DEFAULT_SPAN_MS, segment_of
+from logstream.operators.segments import DEFAULT_SPAN_MS, materialize, segment_of
 
 
 def number_in_order(df: DataFrame, key: str, order: Sequence[str],
@@ -29,7 +29,7 @@ def number_in_order(df: DataFrame, key: str, order: Sequence[str],
     its own key. Rows equal in ``order`` are numbered in an arbitrary order,
     which suits identical copies of one record.
     """
-    seg = df.withColumn("_seg", segment_of(df, order[0], span_ms))
+    seg = materialize(df.withColumn("_seg", segment_of(df, order[0], span_ms)))
     in_segment = Window.partitionBy(key, "_seg").orderBy(*order)
     local = seg.withColumn("_local", F.row_number().over(in_segment))
     runs = seg.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_run_len"))

@@ -27,3 +27,18 @@ def segment_of(df: DataFrame, time_col: str, span_ms: int = DEFAULT_SPAN_MS) ->
     else:
         ms = F.col(time_col)
     return F.floor(ms / span_ms).cast("bigint")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a table in the shared checkpoint folder and read it back.
+
+    Segment operators read their input twice (the rows, and the per-segment
+    table). Reading a written table of the few columns they need runs the
+    input's plan (for logs, the JSON parse) once, and cuts the lineage so a
+    lost executor recomputes from the table.
+    """
+    from logstream.session import scratch_path
+
+    path = scratch_path(df.sparkSession, "segment-input")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

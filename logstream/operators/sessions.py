@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstream.operators.segments import DEFAULT_SPAN_MS, segment_of
+from logstream.operators.segments import DEFAULT_SPAN_MS, materialize, segment_of
 
 
 def assign_sessions(df: DataFrame, key: str, ts: str, gap_ms: int,
@@ -26,7 +26,7 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap_ms: int,
     ``ts`` is in epoch milliseconds. Rows are processed in segments of
     ``span_ms`` of ``ts`` per key.
     """
-    seg = df.withColumn("_seg", segment_of(df, ts, span_ms))
+    seg = materialize(df.withColumn("_seg", segment_of(df, ts, span_ms)))
     in_segment = Window.partitionBy(key, "_seg").orderBy(ts)
     upto = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = seg.withColumn("_prev", F.lag(ts).over(in_segment))

@@ -36,7 +36,8 @@ def event_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per key grouped into sessions closed by a 4-second gap."""
-    return sessions.session_counts(parse_event_lines(spark, data_dir), "key", "ts", 4000, "line_id")
+    events = parse_event_lines(spark, data_dir).select("key", "ts", "line_id")
+    return sessions.session_counts(events, "key", "ts", 4000, "line_id")
 
 
 def window_timestamp_sets(spark: SparkSession, data_dir: str) -> DataFrame:

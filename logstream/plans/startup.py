@@ -125,26 +125,26 @@ def channel_event_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's logs grouped into event-time sessions closed by a 4-second gap."""
-    logs = valid_logs(spark, data_dir, with_arrival=True)
+    logs = valid_logs(spark, data_dir, with_arrival=True).select("mid", "ts", *ARRIVAL_ORDER)
     return sessions.session_counts(logs, "mid", "ts", 4000, ARRIVAL_ORDER)
 
 
 def channel_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running count per channel for every log, in arrival order."""
-    logs = valid_logs(spark, data_dir, with_arrival=True)
+    logs = valid_logs(spark, data_dir, with_arrival=True).select("ch", *ARRIVAL_ORDER)
     return ordered.running_counts(logs, "ch", ARRIVAL_ORDER,
                                   ["kafka_partition", "kafka_offset", "ch"])
 
 
 def channel_count_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the count of every complete block of ten logs in arrival order."""
-    logs = valid_logs(spark, data_dir, with_arrival=True)
+    logs = valid_logs(spark, data_dir, with_arrival=True).select("ch", *ARRIVAL_ORDER)
     return ordered.count_windows(logs, "ch", ARRIVAL_ORDER, size=10)
 
 
 def channel_count_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, at every second log, the total over its last ten logs."""
-    logs = valid_logs(spark, data_dir, with_arrival=True)
+    logs = valid_logs(spark, data_dir, with_arrival=True).select("ch", *ARRIVAL_ORDER)
     return ordered.count_windows(logs, "ch", ARRIVAL_ORDER, size=10, slide=2)
 
 

@@ -40,6 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = os.path.join("/tmp", f"logstream-checkpoints-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
