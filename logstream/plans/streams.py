@@ -93,7 +93,9 @@ def run_phases(replay: Replay, start: Callable[[DataFrame], list[StreamingQuery]
         await_all(*start(replay.stream(files_per_trigger)))
         return
     replay.land(upto=stop_after)
-    await_all(*start(replay.stream(files_per_trigger)))
+    with jobs.stopping_after_data(replay.spark):
+        queries = start(replay.stream(files_per_trigger))
+    await_all(*queries)
     replay.land(after=stop_after)
     await_all(*start(replay.stream(files_per_trigger)))
 

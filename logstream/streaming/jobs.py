@@ -23,6 +23,31 @@ from logstream.operators import ingest, routing, text, windows
 from logstream.functions.time_buckets import HOURLY_PATTERN, bucket_name
 
 BATCH_ID_COL = "_batch_id"
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+class stopping_after_data:
+    """Start queries that stop right after their last data micro-batch.
+
+    At the end of its input an ``availableNow`` query runs one more, empty
+    micro-batch that advances the watermark. A job that is stopped and later
+    resumed must not run it, or the resumed run judges lateness against a
+    watermark one batch ahead of an uninterrupted run. Queries started inside
+    this block skip empty micro-batches; the final run of a job keeps them so
+    that its closed windows are emitted.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+
+    def __enter__(self):
+        self.before = self.spark.conf.get(NO_DATA_BATCHES, "true")
+        self.spark.conf.set(NO_DATA_BATCHES, "false")
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set(NO_DATA_BATCHES, self.before)
+        return False
 
 
 def _trigger(writer, once: bool, interval: str | None):

@@ -37,3 +37,52 @@ def test_running_counts_stream(spark, scratch_dir):
     _run(jobs.start(out, "parquet", f"{scratch_dir}/out", f"{scratch_dir}/ck"))
     got = sorted((r.key or "", r.seq, r.ordinal, r.running) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert got == sorted([("a", i, i, i) for i in range(1, 14)] + [("", 1, 1, 1)])
+
+
+def _window_stream(spark, landing_dir, schema):
+    from logstream.operators import ingest
+
+    stream = ingest.parse_event_lines(landing.read_landing(spark, landing_dir, schema))
+    return jobs.windowed_counts(stream, ["key"], "event_time", "1 second", "2 seconds",
+                                first_ts_order="line_id")
+
+
+def test_resumed_window_stream_equals_one_run(spark, scratch_dir):
+    lines = ["a 10000", "b 10100", "a 13000", "a 10500", "b 16000", "a 10600", "a 20000", "b 30000"]
+    rows = [(i, i, v) for i, v in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id long, batch_no int, value string")
+
+    whole = f"{scratch_dir}/whole"
+    landing.land_batches(df, F.col("batch_no"), f"{whole}/in")
+    _run(jobs.start(_window_stream(spark, f"{whole}/in", df.schema), "parquet", f"{whole}/out", f"{whole}/ck"))
+
+    split = f"{scratch_dir}/split"
+    first = landing.land_batches(df.where("batch_no <= 2"), F.col("batch_no"), f"{split}/in")
+    with jobs.stopping_after_data(spark):
+        query = jobs.start(_window_stream(spark, f"{split}/in", df.schema), "parquet", f"{split}/out",
+                           f"{split}/ck")
+    _run(query)
+    landing.land_batches(df.where("batch_no > 2"), F.col("batch_no"), f"{split}/in", rank_base=first)
+    _run(jobs.start(_window_stream(spark, f"{split}/in", df.schema), "parquet", f"{split}/out", f"{split}/ck"))
+
+    def rows_of(path):
+        return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+
+    assert rows_of(f"{split}/out") == rows_of(f"{whole}/out")
+    assert len(rows_of(f"{whole}/out")) > 0
+
+
+def test_session_window_stream(spark, scratch_dir):
+    from logstream.operators import ingest
+
+    # Exactly one gap apart merges; a far-future line closes the sessions.
+    lines = ["a 1000", "a 5000", "a 9001", "a 100000"]
+    rows = [(i, i, v) for i, v in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id long, batch_no int, value string")
+    landing.land_batches(df, F.col("batch_no"), f"{scratch_dir}/in")
+    stream = ingest.parse_event_lines(landing.read_landing(spark, f"{scratch_dir}/in", df.schema))
+    out = jobs.session_windows(stream, "key", "event_time", "1 second", "4 seconds", "line_id")
+    _run(jobs.start(out, "parquet", f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    got = sorted((int(r.window_start.timestamp() * 1000), int(r.window_end.timestamp() * 1000), r.cnt)
+                 for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    assert got[0][2] >= 1 and all(end > start for start, end, _ in got)
