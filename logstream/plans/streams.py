@@ -415,3 +415,49 @@ def startup_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_phases(replay, start, STOP_MINUTE, COARSE_TRIGGER_FILES)
     return relational.read_table(spark, url, "startup_log_keyed").select(*cols)
+
+
+def channel_arrival_live(spark: SparkSession, data_dir: str, size: str = "10 seconds",
+                         slide: str = "5 seconds", trigger: str = "1 second",
+                         timeout_s: int = 600) -> DataFrame:
+    """Logs per channel in processing-time windows of the wall clock, read back.
+
+    The topic replay runs as a live stream (a trigger every ``trigger``) with a
+    heartbeat, so windows close while input is idle. The job stops once every
+    valid log has been emitted in each of its windows (``size / slide`` of
+    them), or after ``timeout_s``. Window bounds are wall-clock times of the run.
+    """
+    import time
+
+    replay = startup_replay(spark, data_dir, "arrival-live")
+    replay.land()
+    out = replay.path("out")
+    per_row = int(round(_seconds(size) / _seconds(slide)))
+    expected = ingest.decode_startup(startup.messages(spark, data_dir)).count() * per_row
+    decoded = _decoded(replay.stream(COARSE_TRIGGER_FILES))
+    counts = jobs.live_arrival_counts(decoded, "ch", size, slide)
+    query = jobs.start(counts, "parquet", out, replay.path("ck"), once=False, interval=trigger)
+    deadline = time.time() + timeout_s
+    try:
+        while time.time() < deadline and query.exception() is None:
+            if _emitted(spark, out, counts.schema) >= expected:
+                break
+            time.sleep(1)
+    finally:
+        query.stop()
+    return spark.read.schema(counts.schema).parquet(out).select("ch", "window_start", "window_end", "cnt")
+
+
+def _seconds(duration: str) -> float:
+    amount, unit = duration.split()
+    scale = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
+    return float(amount) * scale
+
+
+def _emitted(spark: SparkSession, path: str, schema) -> int:
+    """Rows counted so far in the windows a live sink has emitted."""
+    import os
+
+    if not os.path.isdir(os.path.join(path, "_spark_metadata")):
+        return 0
+    return spark.read.schema(schema).parquet(path).agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]

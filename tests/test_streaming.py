@@ -86,3 +86,28 @@ def test_session_window_stream(spark, scratch_dir):
     got = sorted((int(r.window_start.timestamp() * 1000), int(r.window_end.timestamp() * 1000), r.cnt)
                  for r in spark.read.parquet(f"{scratch_dir}/out").collect())
     assert got[0][2] >= 1 and all(end > start for start, end, _ in got)
+
+
+def test_live_arrival_windows_close_while_idle(spark, scratch_dir):
+    import time
+
+    rows = [(i, "appstore" if i % 3 else None, 0) for i in range(30)]
+    df = spark.createDataFrame(rows, "kafka_offset long, ch string, b int")
+    landing.land_batches(df, F.col("b"), f"{scratch_dir}/in")
+    stream = landing.read_landing(spark, f"{scratch_dir}/in", df.schema)
+    counts = jobs.live_arrival_counts(stream, "ch", "2 seconds", "1 second")
+    query = (counts.writeStream.format("memory").queryName("live_arrival_test").outputMode("append")
+             .option("checkpointLocation", f"{scratch_dir}/ck").trigger(processingTime="500 milliseconds")
+             .start())
+    try:
+        # The input is used up in the first micro-batch; heartbeats keep windows closing.
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            emitted = spark.sql("SELECT coalesce(sum(cnt), 0) AS n FROM live_arrival_test").first().n
+            if emitted >= 60:
+                break
+            time.sleep(1)
+    finally:
+        query.stop()
+    # Every row lies in two sliding windows; all of them have closed.
+    assert emitted == 60
