@@ -47,7 +47,7 @@ def classify_startup(messages: DataFrame, value_col: str = "value") -> DataFrame
     value = F.col(value_col)
     # The parse stays in its own projection. Its output keeps a non-deterministic
     # column, ``_part`` (the partition id), that the valid/rejected filters
-    # reference; the optimizer does not push a filter through a projection with
+    # test; the optimizer does not push a filter through a projection with
     # a non-deterministic column, so it cannot inline (and re-run) the parse in
     # every predicate.
     parsed = messages.select("*", parse_log_value(value).alias("_parsed"),
