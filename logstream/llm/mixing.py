@@ -25,11 +25,11 @@ def token_estimate(text: str) -> Column:
 def tempered_targets(cells: DataFrame, power: float) -> dict[str, DataFrame]:
     """Target shares (value, target) for each dimension: token shares to a power below 1, which lifts small values."""
     def target(name: str) -> DataFrame:
-        lifted = cells.groupBy(F.col(name).alias("value")).agg((F.sum("tokens") ** power).alias("lifted"))
-        return lifted.select("value", "lifted").join(
-            lifted.agg(F.sum("lifted").alias("all"))).select("value", (F.col("lifted") / F.col("all")).alias("target"))
+        lifted = tables.written(cells.groupBy(F.col(name).alias("value")).agg(
+            (F.sum("tokens") ** power).alias("lifted")), "mixing-targets")
+        return lifted.select("value", (F.col("lifted") / lifted.agg(F.sum("lifted")).first()[0]).alias("target"))
 
-    return {name: tables.written(target(name), "mixing-targets") for name in DIMENSIONS}
+    return {name: target(name) for name in DIMENSIONS}
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.001, max_sweeps: int = 20) -> DataFrame:

@@ -91,7 +91,7 @@ def combinations(counts: np.ndarray) -> list[tuple[int, ...]]:
 def repeats(sets: list[tuple[int, ...]], counts: np.ndarray, rounds: int = 400) -> np.ndarray:
     """How often to use each set so that the lengths come closest to their counts, by non-negative least squares."""
     size = max(map(len, sets), default=1)
-    lengths = np.array([[*one, *[0] * (size - len(one))] for one in sets]).reshape(-1, size)
+    lengths = np.array([[*one, *[0] * (size - len(one))] for one in sets], np.int64).reshape(-1, size)
     wanted = np.where(np.arange(len(counts)) > 0, counts, 0).astype(float)
     times = np.ones(len(sets))
     gain = wanted[lengths].sum(axis=1)
