@@ -47,31 +47,29 @@ MAX_EPOCH_MS = 9_223_372_036_854_775
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def parse_log_value(value: Column) -> Column:
-    """Parse ``value`` as ``array<struct<log fields>>`` of the wrapped text."""
-    wrapped = F.concat(F.lit("["), value, F.lit("]"))
-    return F.from_json(wrapped, _LOG_ARRAY_SCHEMA, STRICT_JSON_OPTIONS)
+# An object set behind the value before parsing. It is found as the second of
+# two elements only if the value is a whole JSON value and nothing more.
+END_MARK = "end-of-message"
 
 
-def ends_with_brace(value: Column) -> Column:
-    """True when the text, without trailing JSON white space, ends with ``}``."""
-    return F.endswith(F.rtrim(value, F.lit(" \t\n\r")), F.lit("}"))
+def parse_log_value(value: Column) -> Column:
+    """Parse ``value`` as ``array<struct<log fields>>``, with the end mark behind it."""
+    wrapped = F.concat(F.lit("["), value, F.lit(f',{{"mid":"{END_MARK}"}}]'))
+    return F.from_json(wrapped, _LOG_ARRAY_SCHEMA, STRICT_JSON_OPTIONS)
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when ``value`` is exactly one JSON object.
 
-    ``parsed`` is ``parse_log_value(value)``. A wrapped text that parses as a
-    one-element array whose element is an object, and that ends with ``}``,
-    is one object: text after the object either breaks the array syntax or
-    makes a second element.
+    ``parsed`` is ``parse_log_value(value)``. Text after the object breaks the
+    array's syntax, ends the array before the end mark, or adds an element.
     """
     return (
         value.isNotNull()
         & parsed.isNotNull()
-        & (F.size(parsed) == 1)
+        & (F.size(parsed) == 2)
         & F.get(parsed, 0).isNotNull()
-        & ends_with_brace(value)
+        & F.coalesce(F.get(parsed, 1)["mid"] == END_MARK, F.lit(False))
     )
 
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logstream.functions.json_logs import MAX_EPOCH_MS
 from logstream.operators.segments import DEFAULT_SPAN_MS, materialize, segment_of
 
 
@@ -64,7 +65,9 @@ def session_counts(df: DataFrame, key: str, ts: str, gap_ms: int,
 
     ``window_start`` is the smallest ts and ``window_end`` the largest ts plus
     the gap. ``first_ts`` is the ts of the session's first row by ``first_order``.
+    Rows whose ``ts`` is too far from 1970 for a timestamp belong to no session.
     """
+    df = df.where(F.col(ts).between(-MAX_EPOCH_MS, MAX_EPOCH_MS - gap_ms))
     order: Column = F.col(first_order) if isinstance(first_order, str) else F.struct(*first_order)
     sessions = assign_sessions(df, key, ts, gap_ms).groupBy(key, "session_start").agg(
         F.max(ts).alias("_last"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,8 +101,9 @@ def run_phases(replay: Replay, start: Callable[[DataFrame], list[StreamingQuery]
     await_all(*start(replay.stream(files_per_trigger)))
 
 
-def _quarantine(replay: Replay, stream: DataFrame) -> StreamingQuery:
-    rejects = ingest.rejected_logs(ingest.classify_startup(stream))
+def _quarantine(replay: Replay, stream: DataFrame | None = None) -> StreamingQuery:
+    """Keep the messages that do not decode. Micro-batches make no difference here, so it reads many files at once."""
+    rejects = ingest.rejected_logs(ingest.classify_startup(stream or replay.stream(COARSE_TRIGGER_FILES)))
     return jobs.start(rejects, "parquet", replay.path("quarantine"), replay.path("ck-quarantine"))
 
 
@@ -148,17 +150,13 @@ def _window_job(spark, data_dir, label, build, columns, stop_after=None,
                 files_per_trigger: int = 1) -> DataFrame:
     """Run ``build`` over the decoded stream into a Parquet sink and read it back.
 
-    With one file per trigger (watermarked jobs) the stream runs alone; with
-    coarse triggers a second query quarantines the messages that do not decode.
+    A second query quarantines the messages that do not decode.
     """
     replay = startup_replay(spark, data_dir, label)
     out = replay.path("out")
 
     def start(stream):
-        queries = [jobs.start(build(_decoded(stream)), "parquet", out, replay.path("ck"))]
-        if files_per_trigger > 1:
-            queries.append(_quarantine(replay, stream))
-        return queries
+        return [jobs.start(build(_decoded(stream)), "parquet", out, replay.path("ck")), _quarantine(replay)]
 
     run_phases(replay, start, stop_after, files_per_trigger)
     return spark.read.parquet(out).select(*columns)
@@ -259,6 +257,22 @@ def channel_count_sliding_stream(spark: SparkSession, data_dir: str) -> DataFram
                        files_per_trigger=COARSE_TRIGGER_FILES)
 
 
+def event_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per key in sessions closed by a 4-second gap, streamed with a watermark delay of a second."""
+    replay = event_replay(spark, data_dir, "event-sessions")
+    out, table = replay.path("out"), replay.path("rejects")
+
+    def start(stream):
+        rejects = ingest.rejected_events(ingest.classify_event_lines(replay.stream(COARSE_TRIGGER_FILES)))
+        sessions = jobs.session_windows(ingest.parse_event_lines(stream), "key", "event_time", "1 second",
+                                        "4 seconds", "line_id")
+        return [jobs.start(sessions, "parquet", out, replay.path("ck")),
+                jobs.start(rejects, "parquet", table, replay.path("ck-rejects"))]
+
+    run_phases(replay, start, None, COARSE_TRIGGER_FILES)
+    return spark.read.parquet(out).select("key", "window_start", "window_end", "first_ts", "cnt")
+
+
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word totals over text lines read as a stream; the latest total per word."""
     replay = text_replay(spark, data_dir, "word-stream")
@@ -275,7 +289,8 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Archives ---------------------------------------------------------------
 
 
-def _text_archive(spark, data_dir, label, stop_after=None, options=None) -> DataFrame:
+def _text_archive(spark, data_dir, label, stop_after=None, options=None,
+                  files_per_trigger: int = COARSE_TRIGGER_FILES) -> DataFrame:
     replay = startup_replay(spark, data_dir, label)
     out = replay.path("archive")
 
@@ -283,7 +298,7 @@ def _text_archive(spark, data_dir, label, stop_after=None, options=None) -> Data
         return [jobs.start(jobs.archive_lines(stream, HOURLY_PATTERN), "text", out, replay.path("ck"),
                            partition_by=["bucket"], options=options)]
 
-    run_phases(replay, start, stop_after, COARSE_TRIGGER_FILES)
+    run_phases(replay, start, stop_after, files_per_trigger)
     return files.read_partitioned_lines(spark, out)
 
 
@@ -299,15 +314,16 @@ def message_archive_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_archive_rolled(spark: SparkSession, data_dir: str, target_bytes: int = ROLL_BYTES,
                            max_age: str = ROLL_AGE) -> DataFrame:
-    """The hourly text archive with files capped near ``target_bytes``.
+    """The hourly text archive with files capped near ``target_bytes`` and ``max_age``.
 
-    The byte target becomes a row cap from the mean line size of the input; the
-    age limit is the trigger interval of a live run, and every micro-batch
-    closes its files, so no file outlives one interval.
+    The byte target becomes a row cap from the mean line size of the input. A
+    micro-batch closes its files, so each takes the arrival minutes of
+    ``max_age`` at most, and of one at least.
     """
     mean = startup.messages(spark, data_dir).agg(F.avg(F.octet_length("value") + 1)).first()[0]
     options = jobs.rolling_options(target_bytes, float(mean or 1.0))
-    return _text_archive(spark, data_dir, "archive-rolled", options=options)
+    minutes = max(1, int(_seconds(max_age) // 60))
+    return _text_archive(spark, data_dir, "archive-rolled", options=options, files_per_trigger=minutes)
 
 
 def message_archive_minute_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,14 +434,14 @@ def startup_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_arrival_live(spark: SparkSession, data_dir: str, size: str = "10 seconds",
-                         slide: str = "5 seconds", trigger: str = "1 second",
-                         timeout_s: int = 600) -> DataFrame:
+                         slide: str = "5 seconds", trigger: str = "1 second") -> DataFrame:
     """Logs per channel in processing-time windows of the wall clock, read back.
 
     The topic replay runs as a live stream (a trigger every ``trigger``) with a
     heartbeat, so windows close while input is idle. The job stops once every
     valid log has been emitted in each of its windows (``size / slide`` of
-    them), or after ``timeout_s``. Window bounds are wall-clock times of the run.
+    them), and raises an error if the stream fails before. Window bounds are
+    wall-clock times of the run.
     """
     import time
 
@@ -437,12 +453,10 @@ def channel_arrival_live(spark: SparkSession, data_dir: str, size: str = "10 sec
     decoded = _decoded(replay.stream(COARSE_TRIGGER_FILES))
     counts = jobs.live_arrival_counts(decoded, "ch", size, slide)
     query = jobs.start(counts, "parquet", out, replay.path("ck"), once=False, interval=trigger)
-    deadline = time.time() + timeout_s
     try:
-        while time.time() < deadline and query.exception() is None:
-            if _emitted(spark, out, counts.schema) >= expected:
-                break
-            time.sleep(1)
+        while _emitted(spark, out, counts.schema) < expected:
+            if query.awaitTermination(1):
+                raise RuntimeError("The live count ended before all logs were counted")
     finally:
         query.stop()
     return spark.read.schema(counts.schema).parquet(out).select("ch", "window_start", "window_end", "cnt")
@@ -456,8 +470,8 @@ def _seconds(duration: str) -> float:
 
 def _emitted(spark: SparkSession, path: str, schema) -> int:
     """Rows counted so far in the windows a live sink has emitted."""
-    import os
-
-    if not os.path.isdir(os.path.join(path, "_spark_metadata")):
+    try:
+        emitted = spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # the folder comes with the first output
         return 0
-    return spark.read.schema(schema).parquet(path).agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
+    return emitted.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]

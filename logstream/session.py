@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,11 +34,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir``, which a cluster sets to a shared
-    file system. Only where it is unset (a local session) is a local folder
+    file system. Only where it is unset in a local session is a local folder
     chosen and written back into the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join("/tmp", f"logstream-checkpoints-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

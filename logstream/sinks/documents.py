@@ -9,6 +9,7 @@ made on each executor; ``table_handler`` records the same actions in a table.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,15 @@ def documents(messages: DataFrame, index: str = DEFAULT_INDEX, with_id: bool = F
 
 def bulk_handler(client_factory: Callable[[], object], index: str = DEFAULT_INDEX,
                  with_id: bool = False, bulk_size: int = 10) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler that bulk-indexes the documents of each batch."""
+    """A ``foreachBatch`` handler that bulk-indexes the documents of each batch.
+
+    The task fails, and Spark repeats it, if the reply reports an error for any document.
+    """
+
+    def send(client, actions: list[str]) -> None:
+        reply = client.bulk("\n".join(actions) + "\n")
+        if reply and reply["errors"]:
+            raise RuntimeError(f"Documents were not indexed: {str(reply)[:500]}")
 
     def write_partition(rows: Iterable) -> None:
         client = client_factory()
@@ -47,12 +56,13 @@ def bulk_handler(client_factory: Callable[[], object], index: str = DEFAULT_INDE
             if with_id:
                 meta["index"]["_id"] = row["id"]
             actions.append(json.dumps(meta))
-            actions.append(row["source"])
+            # A bulk request has one line for each source. Valid JSON has no raw line break in its strings.
+            actions.append(re.sub(r"[\r\n]+", " ", row["source"]))
             if len(actions) >= 2 * bulk_size:
-                client.bulk("\n".join(actions) + "\n")
+                send(client, actions)
                 actions = []
         if actions:
-            client.bulk("\n".join(actions) + "\n")
+            send(client, actions)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         documents(batch, index, with_id).foreachPartition(write_partition)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV options that keep tokens byte-exact: no header, quotes where needed,
-# no white-space trimming on write or read, and quoted multi-line fields.
+# no white-space trimming on write or read. Rows end at \n alone, which no token
+# holds, so a token may hold \r.
 # The null marker is a single space, which no space-split token can equal, so
 # an empty token (written as "") reads back as an empty string, not null.
 CSV_OPTIONS = {
@@ -22,7 +23,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
+    "lineSep": "\n",
     "nullValue": " ",
 }
 

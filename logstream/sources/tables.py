@@ -18,18 +18,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one recorded table of the data folder.
-
-    A large table is split into many scan tasks by its files and row groups.
-    A table stored as a single row group scans in one task; only then are its
-    rows spread round-robin over the cluster's cores, so that the decoding
-    work after the scan runs in parallel.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Read one recorded table of the data folder, in as many tasks as its files and row groups allow."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
