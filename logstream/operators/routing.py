@@ -6,8 +6,6 @@ branch (``explode`` the tags and ``partitionBy`` the branch when writing).
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +29,18 @@ def branch(tagged: DataFrame, tag: str, tags_col: str = "tags") -> DataFrame:
     return tagged.where(F.array_contains(F.col(tags_col), tag))
 
 
-def merge(*branches: DataFrame) -> DataFrame:
-    """Union of branches by column name, duplicates kept."""
-    out = branches[0]
-    for other in branches[1:]:
-        out = out.unionByName(other)
-    return out
+def branches(tagged: DataFrame, *tags: str, tags_col: str = "tags") -> DataFrame:
+    """The branches of ``tags`` merged, duplicates kept, with each row's tag in ``branch``.
 
+    All branches come from one pass over the input.
+    """
+    wanted = F.array(*(F.lit(tag) for tag in tags))
+    return tagged.withColumn("branch", F.explode(F.array_intersect(tags_col, wanted))).drop(tags_col)
 
-def merge_mapped(left: DataFrame, right: DataFrame,
-                 left_map: Callable[[DataFrame], DataFrame],
-                 right_map: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Map each side to a common schema with its own function and merge them.
 
-    The two sides share no state; this is a connect followed by a co-map.
-    """
-    return left_map(left).unionByName(right_map(right))
+def co_map(sides: dict[str, Column]) -> Column:
+    """For rows of merged ``branches``: the value that the row's own branch maps to."""
+    mapped = F.lit(None)
+    for tag, value in sides.items():
+        mapped = F.when(F.col("branch") == tag, value).otherwise(mapped)
+    return mapped

@@ -1,83 +1,50 @@
-"""Gap sessions per key, computed without sending a whole key to one task.
+"""Gap sessions per key, built from partial sessions.
 
 A session is a maximal run of a key's rows, in time order, whose consecutive
-times differ by at most ``gap`` (exactly ``gap`` still merges). A key's rows
-are cut into time segments (see ``segments``) so a hot key spans many tasks.
-Breaks inside a segment come from ``lag``; whether a segment's first row
-starts a session, and which session a segment continues, come from a table
-with one row per segment, ordered by segment. Each row then carries its session's start time, and a
-final partial aggregate per ``(key, session_start)`` builds the sessions.
+times differ by at most ``gap`` (exactly ``gap`` still merges). Rows of a key
+in the same ``gap``-wide pane of the clock always share a session, so each
+pane is first combined into one partial session, before and after the shuffle.
+Only those partial sessions are then put in order per key. A key has at most
+one for each ``gap`` of the time it covers, however many rows it holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstream.functions.json_logs import MAX_EPOCH_MS
-from logstream.operators.segments import DEFAULT_SPAN_MS, materialize, segment_of
-
-
-def assign_sessions(df: DataFrame, key: str, ts: str, gap_ms: int,
-                    span_ms: int = DEFAULT_SPAN_MS) -> DataFrame:
-    """Add ``session_start`` (ms): the first ``ts`` of the row's session within its key.
-
-    ``ts`` is in epoch milliseconds. Rows are processed in segments of
-    ``span_ms`` of ``ts`` per key.
-    """
-    seg = materialize(df.withColumn("_seg", segment_of(df, ts, span_ms)))
-    in_segment = Window.partitionBy(key, "_seg").orderBy(ts)
-    upto = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = seg.withColumn("_prev", F.lag(ts).over(in_segment))
-    inner_break = F.col("_prev").isNotNull() & ((F.col(ts) - F.col("_prev")) > gap_ms)
-    local = local.withColumn("_local_start", F.max(F.when(inner_break, F.col(ts))).over(upto))
-
-    segments = local.groupBy(key, "_seg").agg(
-        F.min(ts).alias("_seg_min"),
-        F.max(ts).alias("_seg_max"),
-        F.max(F.when(inner_break, F.col(ts))).alias("_seg_last_break"),
-    )
-    by_seg = Window.partitionBy(key).orderBy("_seg")
-    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
-    segments = segments.withColumn("_prev_max", F.lag("_seg_max").over(by_seg))
-    first_breaks = F.col("_prev_max").isNull() | ((F.col("_seg_min") - F.col("_prev_max")) > gap_ms)
-    segments = segments.withColumn("_first_breaks", first_breaks)
-    segments = segments.withColumn(
-        "_seg_last_start",
-        F.coalesce(F.col("_seg_last_break"), F.when(F.col("_first_breaks"), F.col("_seg_min"))))
-    segments = segments.withColumn("_carry", F.last("_seg_last_start", ignorenulls=True).over(before))
-    segments = segments.select(
-        F.col(key).alias("_skey"), F.col("_seg").alias("_sseg"),
-        F.when(F.col("_first_breaks"), F.col("_seg_min")).otherwise(F.col("_carry")).alias("_head"))
-
-    joined = local.join(segments, local[key].eqNullSafe(segments["_skey"])
-                        & (local["_seg"] == segments["_sseg"]))
-    start = F.coalesce(F.col("_local_start"), F.col("_head"))
-    return joined.withColumn("session_start", start).drop(
-        "_seg", "_prev", "_local_start", "_skey", "_sseg", "_head")
 
 
 def session_counts(df: DataFrame, key: str, ts: str, gap_ms: int,
                    first_order: str | Sequence[str]) -> DataFrame:
     """One row per session: key, window_start, window_end (UTC), first_ts, cnt.
 
-    ``window_start`` is the smallest ts and ``window_end`` the largest ts plus
-    the gap. ``first_ts`` is the ts of the session's first row by ``first_order``.
-    Rows whose ``ts`` is too far from 1970 for a timestamp belong to no session.
+    ``ts`` is in epoch milliseconds. ``window_start`` is the smallest ts and
+    ``window_end`` the largest ts plus the gap. ``first_ts`` is the ts of the
+    session's first row by ``first_order``. Null is its own key. Rows whose
+    ``ts`` is too far from 1970 for a timestamp belong to no session.
     """
-    df = df.where(F.col(ts).between(-MAX_EPOCH_MS, MAX_EPOCH_MS - gap_ms))
-    order: Column = F.col(first_order) if isinstance(first_order, str) else F.struct(*first_order)
-    sessions = assign_sessions(df, key, ts, gap_ms).groupBy(key, "session_start").agg(
+    order = [first_order] if isinstance(first_order, str) else list(first_order)
+    rows = df.where(F.col(ts).between(-MAX_EPOCH_MS, MAX_EPOCH_MS - gap_ms))
+    panes = rows.groupBy(key, (F.col(ts) - F.pmod(ts, F.lit(gap_ms))).alias("_pane")).agg(
+        F.min(ts).alias("_start"),
         F.max(ts).alias("_last"),
-        F.min_by(ts, order).alias("first_ts"),
-        F.count(F.lit(1)).alias("cnt"),
+        F.min(F.struct(*order, F.col(ts).alias("_ts"))).alias("_first"),
+        F.count(F.lit(1)).alias("_rows"),
     )
+    in_order = Window.partitionBy(key).orderBy("_pane")
+    starts = F.coalesce(F.col("_start") - F.lag("_last").over(in_order) > gap_ms, F.lit(True))
+    numbered = panes.withColumn("_starts", starts.cast("long")).withColumn("_session", F.sum("_starts").over(in_order))
+    sessions = numbered.groupBy(key, "_session").agg(
+        F.min("_start").alias("_start"), F.max("_last").alias("_last"), F.min("_first").alias("_first"),
+        F.sum("_rows").alias("cnt"))
     return sessions.select(
         key,
-        F.timestamp_millis("session_start").alias("window_start"),
+        F.timestamp_millis("_start").alias("window_start"),
         F.timestamp_millis(F.col("_last") + gap_ms).alias("window_end"),
-        "first_ts",
+        F.col("_first._ts").alias("first_ts"),
         "cnt",
     )

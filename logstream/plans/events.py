@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logstream.operators import ingest, sessions, windows
+from logstream.session import scratch_path
+from logstream.sinks import files
 from logstream.sources.tables import EVENT_LINES, read_table
 
 
@@ -17,9 +19,10 @@ def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.parse_event_lines(lines(spark, data_dir))
 
 
-def event_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that do not parse, with the line as given and a reason."""
-    return ingest.rejected_events(ingest.classify_event_lines(lines(spark, data_dir)))
+def event_line_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write the lines that do not parse, with a reason, to a quarantine table; read it back."""
+    rejects = ingest.rejected_events(ingest.classify_event_lines(lines(spark, data_dir)))
+    return files.write_table(rejects, quarantine or scratch_path(spark, "event-rejects"))
 
 
 def event_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +33,8 @@ def event_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per key in 4-second event-time windows sliding every 2 seconds."""
-    return windows.keyed_window_counts(parse_event_lines(spark, data_dir), ["key"], "event_time",
-                                       "4 seconds", "2 seconds", first_ts_order="line_id")
+    return windows.sliding_window_counts(parse_event_lines(spark, data_dir), ["key"], "event_time",
+                                         "4 seconds", "2 seconds", ["line_id"])
 
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

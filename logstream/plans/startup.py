@@ -7,10 +7,12 @@ recorded ``arrival_ts`` come along where a job needs them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logstream.operators import ingest, ordered, routing, sessions, windows
+from logstream.session import scratch_path
+from logstream.sinks import files
 from logstream.sources.tables import STARTUP_MESSAGES, read_table
 
 ARRIVAL_ORDER = ["arrival_ts", "kafka_partition", "kafka_offset"]
@@ -32,9 +34,10 @@ def decode_startup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_logs(spark, data_dir)
 
 
-def startup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that do not decode, with the value as given and a reason."""
-    return ingest.rejected_logs(ingest.classify_startup(messages(spark, data_dir)))
+def startup_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write the messages that do not decode, with a reason, to a quarantine table; read it back."""
+    rejects = ingest.rejected_logs(ingest.classify_startup(messages(spark, data_dir)))
+    return files.write_table(rejects, quarantine or scratch_path(spark, "startup-rejects"))
 
 
 def startup_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,20 +70,14 @@ def other_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appstore and other branches merged back, duplicates kept."""
     tagged = route_channels(spark, data_dir)
-    return routing.merge(routing.branch(tagged, routing.APPSTORE),
-                         routing.branch(tagged, routing.OTHER)).select(*ROUTED_COLUMNS)
+    return routing.branches(tagged, routing.APPSTORE, routing.OTHER).select(*ROUTED_COLUMNS)
 
 
 def comap_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each branch mapped to (branch, ch) by its own function, then merged."""
-    tagged = route_channels(spark, data_dir)
-
-    def side(name: str):
-        return lambda df: df.select(F.lit(name).alias("branch"), "ch")
-
-    return routing.merge_mapped(routing.branch(tagged, routing.APPSTORE),
-                                routing.branch(tagged, routing.OTHER),
-                                side(routing.APPSTORE), side(routing.OTHER))
+    """Each branch mapped to its logs' channel by its own expression, then merged."""
+    merged = routing.branches(route_channels(spark, data_dir), routing.APPSTORE, routing.OTHER)
+    channel = routing.co_map({routing.APPSTORE: F.col("ch"), routing.OTHER: F.col("ch")})
+    return merged.select("branch", channel.alias("ch"))
 
 
 def channel_window_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,15 +109,14 @@ def channel_arrival_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_arrival_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs per channel in 10-second windows sliding every 5 seconds of arrival time."""
-    return windows.keyed_window_counts(valid_logs(spark, data_dir, with_arrival=True), ["ch"],
-                                       "arrival_ts", "10 seconds", "5 seconds")
+    return windows.sliding_window_counts(valid_logs(spark, data_dir, with_arrival=True), ["ch"],
+                                         "arrival_ts", "10 seconds", "5 seconds")
 
 
 def channel_event_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs per channel in 4-second event-time windows sliding every 2 seconds."""
-    return windows.keyed_window_counts(valid_logs(spark, data_dir, with_arrival=True), ["ch"],
-                                       "event_time", "4 seconds", "2 seconds",
-                                       first_ts_order=ARRIVAL_ORDER)
+    return windows.sliding_window_counts(valid_logs(spark, data_dir, with_arrival=True), ["ch"],
+                                         "event_time", "4 seconds", "2 seconds", ARRIVAL_ORDER)
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,11 +149,21 @@ def channel_latest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered.latest_totals(valid_logs(spark, data_dir), "ch")
 
 
+def channel_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and arrival hour, the devices seen, and those of them never seen anywhere before.
+
+    Logs are first combined per device, channel and hour, so a busy device weighs no more than others.
+    """
+    logs = valid_logs(spark, data_dir, with_arrival=True).where("mid is not null")
+    seen = logs.groupBy("mid", "ch", F.date_trunc("hour", "arrival_ts").alias("hour_start")).agg(
+        F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+    is_new = F.col("first") == F.min("first").over(Window.partitionBy("mid"))
+    return seen.withColumn("is_new", is_new).groupBy("ch", "hour_start").agg(
+        F.count(F.lit(1)).alias("active_devices"), F.count_if("is_new").alias("new_devices"))
+
+
 def branch_folders(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the appstore and other branches to separate folders in one pass; read both back."""
-    from logstream.session import scratch_path
-    from logstream.sinks import files
-
     path = out_path or scratch_path(spark, "branch-folders")
     tagged = routing.tag_rows(valid_logs(spark, data_dir).select(*ROUTED_COLUMNS))
     rows = tagged.select(F.explode("tags").alias("branch"), *ROUTED_COLUMNS)

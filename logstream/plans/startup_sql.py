@@ -198,3 +198,17 @@ SELECT strftime(arrival_ts AT TIME ZONE 'America/Los_Angeles', '%Y-%m-%d--%H%M')
        kafka_partition AS rec_key, value
 FROM startup_messages WHERE value IS NOT NULL
 """
+
+CHANNEL_ACTIVE_DEVICES_SQL = DECODED_LOGS_CTE + """
+, ranked AS (SELECT mid, ch, date_trunc('hour', arrival_ts AT TIME ZONE 'UTC') AS hour_start,
+                    row_number() OVER (PARTITION BY mid ORDER BY arrival_ts, kafka_partition, kafka_offset) AS n
+             FROM logs WHERE mid IS NOT NULL)
+SELECT ch, hour_start, count(DISTINCT mid) AS active_devices, count(CASE WHEN n = 1 THEN 1 END) AS new_devices
+FROM ranked GROUP BY ch, hour_start
+"""
+
+DEVICE_PROFILES_SQL = DECODED_LOGS_CTE + """
+SELECT mid, uid, appid, area, os, ch, vs, ts FROM logs WHERE mid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY mid
+                           ORDER BY ts DESC, arrival_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
+"""

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logstream.functions.time_buckets import HOURLY_PATTERN, MINUTE_PATTERN, bucket_name
-from logstream.operators import ingest, routing
+from logstream.operators import ingest, routing, windows
 from logstream.functions.render import render_record
 from logstream.plans import startup
 from logstream.session import scratch_path
 from logstream.sinks import documents, files, hashes, relational, sequence_files, topics
 from logstream.sources import landing
-from logstream.sources.tables import EVENT_LINES, TEXT_LINES, read_table
+from logstream.sources.tables import EVENT_LINES, TEXT_LINES, TOPIC_RECORDS, read_table
 from logstream.streaming import jobs, state
 
 LOG_COLUMNS = ingest.POSITION_COLUMNS + ingest.DECODED_LOG_COLUMNS
@@ -34,6 +34,8 @@ STOP_EVENT_BATCH = 720
 # Landing files per trigger for jobs whose output does not depend on
 # micro-batch boundaries; jobs with a watermark read one file per trigger.
 COARSE_TRIGGER_FILES = 30
+# What a device's profile holds, next to its id.
+PROFILE_COLUMNS = ["uid", "appid", "area", "os", "ch", "vs", "ts"]
 # Target size and age of rolled archive files.
 ROLL_BYTES = 128 * 1024 * 1024
 ROLL_AGE = "1 hour"
@@ -257,20 +259,39 @@ def channel_count_sliding_stream(spark: SparkSession, data_dir: str) -> DataFram
                        files_per_trigger=COARSE_TRIGGER_FILES)
 
 
-def event_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines per key in sessions closed by a 4-second gap, streamed with a watermark delay of a second."""
-    replay = event_replay(spark, data_dir, "event-sessions")
-    out, table = replay.path("out"), replay.path("rejects")
+def channel_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed channel windows whose streamed counts missed late logs, with the full counts.
+
+    The streamed counts are the output of ``channel_window_counts_stream``. A window is closed if it
+    ends at or before the latest event time.
+    """
+    streamed = channel_window_counts_stream(spark, data_dir).select(
+        "ch", "window_start", F.col("cnt").alias("streamed"))
+    full = files.write_table(windows.window_aggregate(
+        startup.valid_logs(spark, data_dir), ["ch"], "event_time", "10 seconds", None,
+        [F.count("ch").alias("full_cnt"), F.max("event_time").alias("latest")]), scratch_path(spark, "full-counts"))
+    closed = full.where(F.col("window_end") <= full.agg(F.max("latest").alias("latest")).scalar())
+    return closed.join(streamed, ["ch", "window_start"], "left").select(
+        "ch", "window_start", "window_end", F.coalesce("streamed", F.lit(0)).alias("streamed_cnt"), "full_cnt",
+    ).where("streamed_cnt <> full_cnt")
+
+
+def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current profile of every device, from a table that the stream updates; stopped and resumed once.
+
+    Each micro-batch writes the profiles of the devices that it saw. A log that comes late never
+    replaces a newer one.
+    """
+    replay = startup_replay(spark, data_dir, "device-profiles")
+    table = replay.path("profiles")
 
     def start(stream):
-        rejects = ingest.rejected_events(ingest.classify_event_lines(replay.stream(COARSE_TRIGGER_FILES)))
-        sessions = jobs.session_windows(ingest.parse_event_lines(stream), "key", "event_time", "1 second",
-                                        "4 seconds", "line_id")
-        return [jobs.start(sessions, "parquet", out, replay.path("ck")),
-                jobs.start(rejects, "parquet", table, replay.path("ck-rejects"))]
+        profiles = jobs.latest_profiles(_decoded(stream), "mid", PROFILE_COLUMNS, ["ts", *startup.ARRIVAL_ORDER])
+        return [jobs.start_batches(profiles, jobs.changelog_handler(table), replay.path("ck"), mode="update"),
+                _quarantine(replay)]
 
-    run_phases(replay, start, None, COARSE_TRIGGER_FILES)
-    return spark.read.parquet(out).select("key", "window_start", "window_end", "first_ts", "cnt")
+    run_phases(replay, start, STOP_MINUTE, COARSE_TRIGGER_FILES)
+    return jobs.latest_by_key(spark, table, ["mid"], ["mid", *PROFILE_COLUMNS])
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,8 +408,7 @@ def startup_topic_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start(stream):
         tagged = routing.tag_rows(_decoded(stream))
-        merged = routing.merge(routing.branch(tagged, routing.APPSTORE),
-                               routing.branch(tagged, routing.OTHER))
+        merged = routing.branches(tagged, routing.APPSTORE, routing.OTHER)
         values = merged.select(render_record().alias("value"))
         return [topics.folder_topic_stream(values, out, replay.path("ck")), _quarantine(replay, stream)]
 
@@ -396,13 +416,25 @@ def startup_topic_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("value")
 
 
+def startup_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message values of the start-up topic, read from a recording of several topics as a stream."""
+    replay = Replay(spark, read_table(spark, data_dir, TOPIC_RECORDS), landing.arrival_minute(), "topic-ingest")
+    out = replay.path("values")
+
+    def start(stream):
+        return [topics.folder_topic_stream(topics.message_values(stream.where(F.col("topic") == "startup")), out,
+                                           replay.path("ck"))]
+
+    run_phases(replay, start, None, COARSE_TRIGGER_FILES)
+    return spark.read.parquet(out).select("value")
+
+
 def _derby_url(replay: Replay) -> str:
     return f"jdbc:derby:{replay.path('db')};create=true"
 
 
-def startup_jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded (mid, uid, ch, ts) rows appended to a relational table, read back."""
-    replay = startup_replay(spark, data_dir, "jdbc-load")
+def _append_load(spark: SparkSession, data_dir: str, label: str, stop_after: str | None = None) -> DataFrame:
+    replay = startup_replay(spark, data_dir, label)
     url = _derby_url(replay)
 
     def start(stream):
@@ -410,10 +442,24 @@ def startup_jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return [jobs.start_batches(rows, relational.append_handler(url, "startup_log"), replay.path("ck")),
                 _quarantine(replay, stream)]
 
-    run_phases(replay, start, None, COARSE_TRIGGER_FILES)
+    run_phases(replay, start, stop_after, COARSE_TRIGGER_FILES)
     return relational.read_table(spark, url, "startup_log").select(*startup.LOAD_COLUMNS)
 
 
+def startup_jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded (mid, uid, ch, ts) rows appended to a relational table, read back."""
+    return _append_load(spark, data_dir, "jdbc-load")
+
+
+def startup_jdbc_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appending load, stopped after 10:00 and resumed from its checkpoint.
+
+    A clean stop repeats nothing. After a crash the last micro-batch is appended again;
+    ``startup_load_idempotent`` is the load that rules this out.
+    """
+    return _append_load(spark, data_dir, "jdbc-resume", STOP_MINUTE)
+
+
 def startup_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded rows merged into a table keyed by topic position, stopped and resumed once."""
     replay = startup_replay(spark, data_dir, "jdbc-upsert")

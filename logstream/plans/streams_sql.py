@@ -46,3 +46,12 @@ SELECT ch, make_timestamp(w * 1000) AS window_start, make_timestamp((w + 10000)
        count(*) AS cnt
 FROM kept GROUP BY ch, w
 """
+
+CHANNEL_COUNT_CORRECTIONS_SQL = _TUMBLE_10S_KEPT + """
+, streamed AS (SELECT ch, w, count(ch) AS cnt FROM kept GROUP BY ch, w)
+, complete AS (SELECT ch, ts - ((ts % 10000) + 10000) % 10000 AS w, count(ch) AS cnt FROM logs GROUP BY 1, 2)
+SELECT ch, make_timestamp(w * 1000) AS window_start, make_timestamp((w + 10000) * 1000) AS window_end,
+       coalesce(streamed.cnt, 0) AS streamed_cnt, complete.cnt AS full_cnt
+FROM complete LEFT JOIN streamed USING (ch, w)
+WHERE w + 10000 <= (SELECT max(ts) FROM logs) AND complete.cnt <> coalesce(streamed.cnt, 0)
+"""

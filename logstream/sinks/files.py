@@ -58,6 +58,12 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "p
     df.write.mode("errorifexists").partitionBy(*by).format(fmt).save(path)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and read it back; fails if ``path`` exists."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_partitioned_lines(spark: SparkSession, path: str, bucket_col: str = "bucket") -> DataFrame:
     """Text archive folders ``bucket=<name>`` read back as (bucket, line)."""
     df = spark.read.option("basePath", path).text(path)

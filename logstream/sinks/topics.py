@@ -20,7 +20,12 @@ def read_topic(spark: SparkSession, bootstrap: str, topic: str,
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
-    return raw.select(F.col("value").cast("string").alias("value"))
+    return message_values(raw)
+
+
+def message_values(records: DataFrame) -> DataFrame:
+    """The values of topic records as text. Bytes that are not UTF-8 become U+FFFD; tombstones stay null."""
+    return records.select(F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
 
 
 def read_topic_records(spark: SparkSession, bootstrap: str, topic: str,

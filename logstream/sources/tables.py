@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 STARTUP_MESSAGES = "startup_messages"
 EVENT_LINES = "event_lines"
 TEXT_LINES = "text_lines"
+TOPIC_RECORDS = "topic_records"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -189,6 +189,13 @@ def latest_channel_totals(stream: DataFrame) -> DataFrame:
     return stream.groupBy("ch").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def latest_profiles(stream: DataFrame, key: str, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``columns`` of the last row by ``order`` of each non-null key, for ``update`` output mode."""
+    last = stream.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max_by(F.struct(*columns), F.struct(*order)).alias("_last"))
+    return last.select(key, "_last.*")
+
+
 def changelog_handler(table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler that records each batch's updated rows under its batch id."""
 

@@ -26,6 +26,7 @@ CASES = {
     "channel_arrival_sliding": (startup.channel_arrival_sliding, startup_sql.CHANNEL_ARRIVAL_SLIDING_SQL),
     "channel_event_sliding": (startup.channel_event_sliding, startup_sql.CHANNEL_EVENT_SLIDING_SQL),
     "device_sessions": (startup.device_sessions, startup_sql.DEVICE_SESSIONS_SQL),
+    "channel_active_devices": (startup.channel_active_devices, startup_sql.CHANNEL_ACTIVE_DEVICES_SQL),
     "channel_running_counts": (startup.channel_running_counts, startup_sql.CHANNEL_RUNNING_COUNTS_SQL),
     "channel_count_tumbling": (startup.channel_count_tumbling, startup_sql.CHANNEL_COUNT_TUMBLING_SQL),
     "channel_count_sliding": (startup.channel_count_sliding, startup_sql.CHANNEL_COUNT_SLIDING_SQL),
@@ -46,7 +47,7 @@ CASES = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, name, folder):
-    data_dir = os.path.join(data_root(), folder) if folder == "odd" else os.path.join(data_root(), folder)
+    data_dir = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     got = spark_bag(job(spark, data_dir))
     want = duckdb_bag(data_dir, sql)
