@@ -57,14 +57,15 @@ CASES = {
 @pytest.fixture(scope="module")
 def recording(spark, tmp_path_factory):
     """Three minutes of messages, ten landing files of event lines and a few notes."""
-    source, target = os.path.join(data_root(), "odd"), str(tmp_path_factory.mktemp("recording"))
+    target = str(tmp_path_factory.mktemp("recording"))
     parts = {
-        "startup_messages": F.date_format("arrival_ts", "HHmm").isin("0959", "1000", "1001"),
-        "event_lines": F.col("batch_no").between(716, 725),
-        "text_lines": F.col("line_id") % 10 == 0,
+        "odd/startup_messages": F.date_format("arrival_ts", "HHmm").isin("0959", "1000", "1001"),
+        "sf0.1/event_lines": F.col("batch_no").between(716, 725),
+        "odd/text_lines": F.col("line_id") % 10 == 0,
     }
-    for name, part in parts.items():
-        rows = spark.read.parquet(f"{source}/{name}.parquet").where(part)
+    for table, part in parts.items():
+        name = os.path.basename(table)
+        rows = spark.read.parquet(f"{data_root()}/{table}.parquet").where(part)
         pq.write_table(rows.toArrow(), f"{target}/{name}.parquet")
     return target
 
