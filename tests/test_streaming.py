@@ -84,7 +84,7 @@ def test_session_window_stream(spark, scratch_dir):
     _run(jobs.start(out, "parquet", f"{scratch_dir}/out", f"{scratch_dir}/ck"))
     got = sorted((int(r.window_start.timestamp() * 1000), int(r.window_end.timestamp() * 1000), r.cnt)
                  for r in spark.read.parquet(f"{scratch_dir}/out").collect())
-    assert got[0][2] >= 1 and all(end > start for start, end, _ in got)
+    assert got == [(1000, 9000, 2), (9001, 13001, 1)]
 
 
 def test_live_arrival_windows_close_while_idle(spark, scratch_dir):
