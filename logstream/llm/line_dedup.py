@@ -44,22 +44,41 @@ def shared_lines(docs: DataFrame, min_sites: int = 8, min_words: int = 3) -> Dat
     return estimates.where(~in_doubt).unionByName(exact)
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = 8, min_words: int = 3, max_removed: float = 0.5) -> DataFrame:
+def _own_lines(found: DataFrame, min_sites: int) -> DataFrame:
+    """(line, text_hash) of the lines that many sources share only because a whole text was copied to them.
+
+    ``found`` has the rows of all shared lines. A text is a copy if it stands unchanged on ``min_sites`` sources or
+    more. Its line is its own unless other texts have it on as many sources.
+    """
+    def on_many(rows: DataFrame, key: str) -> DataFrame:
+        return rows.where("source is not null").select(key, "source").distinct().groupBy(key).count().where(
+            F.col("count") >= min_sites).select(key)
+
+    copied = tables.written(on_many(found, "text_hash"), "copied-texts")
+    in_one = found.join(copied, "text_hash", "left_semi").groupBy("line").agg(
+        F.min("text_hash").alias("text_hash"), F.max("text_hash").alias("last")).where("text_hash = last").drop("last")
+    in_one = tables.written(in_one, "lines-of-copies")
+    elsewhere = found.join(in_one.select("line"), "line", "left_semi").join(copied, "text_hash", "left_anti")
+    return in_one.join(on_many(elsewhere, "line"), "line", "left_anti")
+
+
+def without_boilerplate(docs: DataFrame, min_sites: int = 8, min_words: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and their number in ``n_removed``.
 
-    A text that would lose more than ``max_removed`` of its characters stays whole: it is a copy
-    rather than a page with boilerplate, and whole copies are a matter for document deduplication.
+    Lines go whatever their share of the text, so a page of nothing but boilerplate ends up empty. A text copied whole to
+    ``min_sites`` sources keeps the lines that only its copies share: whole copies are a matter for document deduplication.
     Null texts stay null, and rows with a null doc_id are left as they are. All other columns are kept.
     """
-    found = _line_rows(docs, min_words).join(
-        tables.written(shared_lines(docs, min_sites, min_words), "shared-lines"), "line", "left_semi")
-    marked = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+    found = tables.written(_line_rows(docs, min_words).join(
+        tables.written(shared_lines(docs, min_sites, min_words), "shared-lines"), "line", "left_semi"), "shared-line-places")
+    boilerplate = found.join(tables.written(_own_lines(found, min_sites), "own-lines"), ["line", "text_hash"], "left_anti")
+    marked = boilerplate.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set("at").alias("_shared"))
     joined = docs.join(marked, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     split = joined.withColumn("_lines", F.when(F.col("_shared").isNotNull(), _lines("text")))
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_shared")
     rest = split.withColumn("_rest", F.array_join(F.transform(places, lambda at: F.get("_lines", at)), "\n"))
-    cut = F.coalesce(F.length("_rest") >= F.length("text") * (1 - max_removed), F.lit(False))
+    cut = F.col("_shared").isNotNull()
     return rest.select(
         *(F.when(cut, F.col("_rest")).otherwise(F.col("text")).alias("text") if name == "text" else F.col(name)
           for name in docs.columns),

@@ -143,3 +143,14 @@ def test_shared_lines_go_and_copies_stay(spark):
     sites = {row.sites for row in line_dedup.shared_lines(table, min_sites=9).collect()}
     assert sites == {9}
     assert line_dedup.without_boilerplate(table.limit(0)).count() == 0
+
+
+def test_shared_lines_go_whatever_their_share_of_the_text(spark):
+    shared = "all rights are reserved here by the owners of this site"
+    pages = [(k, f"{shared}\npage {k} is short", f"site{k}", "") for k in range(9)]
+    copies = [(100 + k, f"a text that was copied whole\n{shared}", f"site{k}", "") for k in range(9)]
+    alone = [(200, shared, "site1", "")]
+    found = line_dedup.without_boilerplate(spark.createDataFrame(pages + copies + alone, SCHEMA)).collect()
+    assert {row.doc_id: row.text for row in found} == {
+        **{k: f"page {k} is short" for k in range(9)}, **{100 + k: "a text that was copied whole" for k in range(9)}, 200: ""}
+    assert all(row.n_removed == 1 for row in found)
