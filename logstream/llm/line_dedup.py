@@ -17,24 +17,24 @@ def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _line_rows(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, text_hash, at, line, source) of every line with enough words; ``line`` is a hash of its words.
+def _line_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, at, line, source) of every line that has a word; ``line`` is a hash of its words.
 
     Lines that differ in white space alone are equal.
     """
     rows = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines("text")).alias("at", "words"))
-    return rows.where(F.col("words").rlike(rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S")).select(
+    return rows.where(F.col("words").rlike(r"\S")).select(
         "doc_id", "text_hash", "at", "source",
         F.xxhash64(F.trim(F.regexp_replace("words", tables.WORD_GAP, " "))).alias("line"))
 
 
-def shared_lines(docs: DataFrame, min_sites: int = 8, min_words: int = 3) -> DataFrame:
+def shared_lines(docs: DataFrame, min_sites: int = 8) -> DataFrame:
     """(line, sites) of the lines that stand on at least ``min_sites`` different sources.
 
     A sketch for each line hash counts its sources, merged task by task. Lines near the threshold are
     counted exactly. Rows without a source count for none.
     """
-    lines = _line_rows(docs, min_words).where("source is not null").select("line", "source")
+    lines = _line_rows(docs).where("source is not null").select("line", "source")
     estimates = tables.written(
         lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS)).alias("sites"))
         .where(F.col("sites") >= min_sites * (1 - DOUBT)), "line-sites")
@@ -62,15 +62,15 @@ def _own_lines(found: DataFrame, min_sites: int) -> DataFrame:
     return in_one.join(on_many(elsewhere, "line"), "line", "left_anti")
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = 8, min_words: int = 3) -> DataFrame:
+def without_boilerplate(docs: DataFrame, min_sites: int = 8) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and their number in ``n_removed``.
 
     Lines go whatever their share of the text, so a page of nothing but boilerplate ends up empty. A text copied whole to
     ``min_sites`` sources keeps the lines that only its copies share: whole copies are a matter for document deduplication.
     Null texts stay null, and rows with a null doc_id are left as they are. All other columns are kept.
     """
-    found = tables.written(_line_rows(docs, min_words).join(
-        tables.written(shared_lines(docs, min_sites, min_words), "shared-lines"), "line", "left_semi"), "shared-line-places")
+    found = tables.written(_line_rows(docs).join(
+        tables.written(shared_lines(docs, min_sites), "shared-lines"), "line", "left_semi"), "shared-line-places")
     boilerplate = found.join(tables.written(_own_lines(found, min_sites), "own-lines"), ["line", "text_hash"], "left_anti")
     marked = boilerplate.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set("at").alias("_shared"))

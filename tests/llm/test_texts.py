@@ -154,3 +154,9 @@ def test_shared_lines_go_whatever_their_share_of_the_text(spark):
     assert {row.doc_id: row.text for row in found} == {
         **{k: f"page {k} is short" for k in range(9)}, **{100 + k: "a text that was copied whole" for k in range(9)}, 200: ""}
     assert all(row.n_removed == 1 for row in found)
+
+
+def test_shared_lines_of_one_word_go(spark):
+    pages = [(k, f"Menu\npage {k} has a text\n \t\n\nLog in", f"site{k}", "") for k in range(9)]
+    found = line_dedup.without_boilerplate(spark.createDataFrame(pages, SCHEMA)).collect()
+    assert {row.doc_id: (row.text, row.n_removed) for row in found} == {k: (f"page {k} has a text\n \t\n", 2) for k in range(9)}
