@@ -163,10 +163,31 @@ def test_every_participant_plays_the_assistant(spark):
              (1, 70, "bob", "Late"), (2, 0, "system", "alone"), (None, 1, "eve", "lost"), (3, None, None, "no number")]
     found = perspectives.rendered(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     rows = {(row.conv_id, row.episode, row.speaker): row for row in found}
-    assert set(rows) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "bob"), (None, 0, "eve"), (3, None, "unknown")}
+    assert set(rows) == {(1, 0, "ann"), (1, 0, "bob"), (None, 0, "eve"), (3, None, "unknown")}
     ann = rows[1, 0, "ann"]
     assert ann.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHello é<|im_end|>\n"
-                        "<|im_start|>user name=bob\nHi<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
+                        "<|im_start|>user name=bob\nHi<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+                        "<|im_start|>user name=bob\nLate<|im_end|>\n")
     assert [ann.text[x.start:x.end] for x in ann.learned] == ["Hello é<|im_end|>\n", "<|im_end|>\n"]
     bob = rows[1, 0, "bob"]
-    assert [bob.text[x.start:x.end] for x in bob.learned] == ["Hi<|im_end|>\n"]
+    assert [bob.text[x.start:x.end] for x in bob.learned] == ["Hi<|im_end|>\n", "Late<|im_end|>\n"]
+
+
+def test_long_dialogues_keep_system_turns_participants_and_context(spark):
+    # Made-up turns; the third participant speaks once, and the numbers have gaps.
+    turns = [(1, 0, "system", "be kind"), (1, 1, "guest", "hello"), *(
+        (1, 100 * k, ("user", "assistant")[k % 2], f"turn {k} " + "x" * 50) for k in range(1, 41))]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    assert {(row.episode, row.speaker) for row in perspectives.rendered(table).collect()} == {
+        (0, "guest"), (0, "user"), (0, "assistant")}
+    found = perspectives.rendered(table, max_chars=1000, context_chars=200).collect()
+    episodes = {row.episode for row in found}
+    assert episodes == set(range(len(episodes))) and len(episodes) > 2
+    assert {(row.episode, row.speaker) for row in found} == {(e, who) for e in episodes for who in ("guest", "user", "assistant")}
+    assert all(row.text.startswith("<|im_start|>system\nbe kind<|im_end|>\n") for row in found)
+    learned = [row.text[part.start:part.end] for row in found for part in row.learned]
+    assert sorted(learned) == sorted(f"{text}<|im_end|>\n" for _, _, role, text in turns if role != "system")
+    texts = {row.episode: row.text for row in found if row.speaker == "user"}
+    for episode in episodes - {0}:
+        second = texts[episode].split("<|im_start|>")[2]
+        assert second.split("\n", 1)[1] in texts[episode - 1]
