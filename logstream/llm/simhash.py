@@ -51,14 +51,27 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fp) of every row; fp is the fingerprint as a signed long. A null text has no words."""
+    """(doc_id, text_hash, fp) of every row; fp is the fingerprint as a signed long. A null text has no words."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.array([fingerprint(x.as_py() or b"", shingle_words) for x in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(fps.view(np.int64))], ["doc_id", "text_hash", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        scored, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.xxhash64("text")).mapInArrow(
+        scored, "doc_id long, text_hash long, fp long")
+
+
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, text_hash, fp, root, component_id) of every row; ``root`` is a fingerprint that only its group has."""
+    each = tables.written(fingerprints(docs, shingle_words), "fingerprints")
+    classes = tables.written(each.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
+    roots = connected_components(_links(classes))
+    merged = classes.join(roots.toDF("fp", "root"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    named = tables.written(merged.join(
+        merged.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+        .select("fp", "root", "component_id"), "fingerprint-components")
+    return each.join(named, "fp").select("doc_id", "text_hash", "fp", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -68,25 +81,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     doc_id that links reach. Rows with a null doc_id take part, but never give a component its id; it
     is null where no row has one. Repeated rows stay repeated, and an empty table gives no rows.
     """
-    each = tables.written(fingerprints(docs, shingle_words), "fingerprints")
-    classes = tables.written(each.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
-    roots = connected_components(_links(classes))
-    merged = classes.join(roots.toDF("fp", "root"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    named = tables.written(merged.join(
-        merged.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-        .select("fp", "component_id"), "fingerprint-components")
-    return each.join(named, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, shingle_words).select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest doc_id stays.
 
-    All columns of ``docs`` are kept. Rows with a null doc_id can't be told apart from others by it,
-    and stay. Of rows that repeat a doc_id, one stays.
+    All columns of ``docs`` are kept. Rows are told apart by doc_id and text, so different texts may share a doc_id
+    or have none. A row with a null doc_id stays only where its group has no other.
     """
-    kept = near_duplicates(docs.where("doc_id is not null"), shingle_words).where("doc_id = component_id")
-    named = docs.where("doc_id is not null").join(kept.select("doc_id"), "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).select(docs.columns).unionAll(docs.where("doc_id is null"))
+    def row_id(text_hash: Column) -> list[Column]:
+        # Never null, so that the join and the removal of repeats deal out the texts once.
+        doc_id = F.col("doc_id").cast("long")
+        return [doc_id.isNull().alias("_unnamed"), F.coalesce(doc_id, F.lit(0)).alias("_id"), text_hash.alias("_hash")]
+
+    key = ["_unnamed", "_id", "_hash"]
+    first = _grouped(docs, shingle_words).select("root", F.struct(*row_id(F.col("text_hash"))).alias("row")).groupBy("root").agg(
+        F.min("row").alias("row")).select("row.*")
+    return docs.select("*", *row_id(F.xxhash64("text"))).join(first, key, "left_semi").dropDuplicates(key).select(docs.columns)
 
 
 def _links(classes: DataFrame) -> DataFrame:

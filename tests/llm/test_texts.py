@@ -160,3 +160,11 @@ def test_shared_lines_of_one_word_go(spark):
     pages = [(k, f"Menu\npage {k} has a text\n \t\n\nLog in", f"site{k}", "") for k in range(9)]
     found = line_dedup.without_boilerplate(spark.createDataFrame(pages, SCHEMA)).collect()
     assert {row.doc_id: (row.text, row.n_removed) for row in found} == {k: (f"page {k} has a text\n \t\n", 2) for k in range(9)}
+
+
+def test_one_text_of_each_group_stays_whatever_its_doc_id(spark):
+    first, second, third = (f"a text about {what} that has words of its own" for what in ("rivers", "old castles", "cooking at sea"))
+    docs = [(1, first, "", ""), (1, second, "", ""), (2, second, "", ""), (None, third, "", ""), (None, third, "", ""),
+            (None, first, "", "")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert Counter((row.doc_id, row.text) for row in kept) == Counter([(1, first), (1, second), (None, third)])
