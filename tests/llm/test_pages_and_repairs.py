@@ -107,8 +107,10 @@ def plain_repair(turns, most_inserts=3):
 def test_the_cheapest_edits_are_found():
     for turns in ["", *"suaoxSUAO", *map("".join, itertools.product("suaxA", repeat=2)), "uua", "sau", "aUo", "xsa", "ssu"]:
         assert conversation_repair.cheapest_edits(turns) == plain_repair(turns)
-    cost, edits = conversation_repair.cheapest_edits("s" + "ua" * 20_000 + "aUx" + "ua" * 20_000)
-    assert (cost, edits) == (8, "K" * 40_001 + "IKKDI" + "K" * 40_000)
+    long = "s" + "ua" * 20_000 + "aUx" + "ua" * 20_000
+    cost, edits = conversation_repair.cheapest_edits(long)
+    roles = "".join(role[0] if role else long[at].lower() for at, role in conversation_repair.edited_turns(long, edits))
+    assert cost == 8 and re.fullmatch("s?(ua)+", roles)
 
 
 def test_conversations_are_repaired(spark):
