@@ -20,16 +20,18 @@ from logstream.operators.segments import DEFAULT_SPAN_MS, materialize, segment_o
 
 
 def number_in_order(df: DataFrame, key: str, order: Sequence[str],
-                    ordinal_col: str = "ordinal", span_ms: int = DEFAULT_SPAN_MS) -> DataFrame:
+                    ordinal_col: str = "ordinal", span_ms: int = DEFAULT_SPAN_MS, stored: bool = False) -> DataFrame:
     """Add ``ordinal``: the 1-based position of each row among its key's rows by ``order``.
 
     ``order[0]`` is a time (or a number in milliseconds) that ``order`` sorts
     first. Rows are numbered within segments of ``span_ms`` of that time, and
     each segment adds the row counts of the key's earlier segments. Null is
     its own key. Rows equal in ``order`` are numbered in an arbitrary order,
-    which suits identical copies of one record.
+    which suits identical copies of one record. The rows are read twice, and so are written to a
+    table first unless they are ``stored`` already.
     """
-    seg = materialize(df.withColumn("_seg", segment_of(df, order[0], span_ms)))
+    seg = df.withColumn("_seg", segment_of(df, order[0], span_ms))
+    seg = seg if stored else materialize(seg)
     in_segment = Window.partitionBy(key, "_seg").orderBy(*order)
     local = seg.withColumn("_local", F.row_number().over(in_segment))
     runs = seg.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_run_len"))

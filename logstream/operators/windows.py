@@ -58,20 +58,6 @@ def keyed_window_counts(df: DataFrame, keys: Sequence[str], time_col: str, size:
     return window_aggregate(df, keys, time_col, size, slide, aggs)
 
 
-def sliding_window_counts(df: DataFrame, keys: Sequence[str], time_col: str, size: str, slide: str,
-                          first_ts_order: Sequence[str] = ()) -> DataFrame:
-    """Rows per key and sliding window of a batch, with ``first_ts`` if ``first_ts_order`` is given.
-
-    ``size`` must be a multiple of ``slide``. Rows are counted once in panes of ``slide``; each
-    window then adds up its panes, so rows aren't copied for every window they lie in.
-    """
-    first = [F.min(F.struct(*first_ts_order, F.col("ts").alias("_ts"))).alias("_first")] if first_ts_order else []
-    panes = window_aggregate(df, keys, time_col, slide, None, [*first, F.count(F.lit(1)).alias("_rows")])
-    panes = panes.withColumnsRenamed({"window_start": "_pane", "window_end": "_pane_end"})
-    first = [F.min("_first").getField("_ts").alias("first_ts")] if first_ts_order else []
-    return window_aggregate(panes, keys, "_pane", size, slide, [*first, F.sum("_rows").alias("cnt")])
-
-
 def timestamp_sets(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
                    ts_col: str = "ts") -> DataFrame:
     """The ascending set of distinct ``ts`` values per key and tumbling window.

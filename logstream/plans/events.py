@@ -33,8 +33,8 @@ def event_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per key in 4-second event-time windows sliding every 2 seconds."""
-    return windows.sliding_window_counts(parse_event_lines(spark, data_dir), ["key"], "event_time",
-                                         "4 seconds", "2 seconds", ["line_id"])
+    return windows.keyed_window_counts(parse_event_lines(spark, data_dir), ["key"], "event_time",
+                                       "4 seconds", "2 seconds", "line_id")
 
 
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

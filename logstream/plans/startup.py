@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logstream.operators import ingest, ordered, routing, sessions, windows
+from logstream.operators.fields import field_types
 from logstream.session import scratch_path
 from logstream.sinks import files
 from logstream.sources.tables import STARTUP_MESSAGES, read_table
@@ -109,14 +110,14 @@ def channel_arrival_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_arrival_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs per channel in 10-second windows sliding every 5 seconds of arrival time."""
-    return windows.sliding_window_counts(valid_logs(spark, data_dir, with_arrival=True), ["ch"],
-                                         "arrival_ts", "10 seconds", "5 seconds")
+    return windows.keyed_window_counts(valid_logs(spark, data_dir, with_arrival=True), ["ch"],
+                                       "arrival_ts", "10 seconds", "5 seconds")
 
 
 def channel_event_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs per channel in 4-second event-time windows sliding every 2 seconds."""
-    return windows.sliding_window_counts(valid_logs(spark, data_dir, with_arrival=True), ["ch"],
-                                         "event_time", "4 seconds", "2 seconds", ARRIVAL_ORDER)
+    return windows.keyed_window_counts(valid_logs(spark, data_dir, with_arrival=True), ["ch"],
+                                       "event_time", "4 seconds", "2 seconds", ARRIVAL_ORDER)
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +163,27 @@ def channel_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("active_devices"), F.count_if("is_new").alias("new_devices"))
 
 
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each hour's new devices come back in later hours, by the channel that brought them in.
+
+    Logs are first combined per device and hour, so a busy device weighs no more than others.
+    """
+    logs = valid_logs(spark, data_dir, with_arrival=True).where("mid is not null")
+    seen = logs.groupBy("mid", F.date_trunc("hour", "arrival_ts").alias("hour")).agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "ch")).alias("first"))
+    cohorts = seen.withColumn("first", F.min("first").over(Window.partitionBy("mid"))).select(
+        F.col("first.ch").alias("ch"), F.date_trunc("hour", "first.arrival_ts").alias("cohort_hour"), "hour")
+    later = ((F.unix_timestamp("hour") - F.unix_timestamp("cohort_hour")) / 3600).cast("int")
+    active = cohorts.groupBy("ch", "cohort_hour", later.alias("hours_later")).agg(F.count(F.lit(1)).alias("active_devices"))
+    devices = F.max(F.when(F.col("hours_later") == 0, F.col("active_devices"))).over(Window.partitionBy("ch", "cohort_hour"))
+    return active.select("ch", "cohort_hour", "hours_later", devices.alias("cohort_devices"), "active_devices")
+
+
+def startup_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the start-up messages at any depth with its JSON types, and how many messages have them."""
+    return field_types(messages(spark, data_dir))
+
+
 def branch_folders(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the appstore and other branches to separate folders in one pass; read both back."""
     path = out_path or scratch_path(spark, "branch-folders")

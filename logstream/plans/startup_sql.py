@@ -212,3 +212,16 @@ SELECT mid, uid, appid, area, os, ch, vs, ts FROM logs WHERE mid IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY mid
                            ORDER BY ts DESC, arrival_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
 """
+
+DEVICE_RETENTION_SQL = DECODED_LOGS_CTE + """
+, firsts AS (SELECT mid, ch, date_trunc('hour', arrival_ts) AS cohort_hour
+             FROM logs WHERE mid IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY mid ORDER BY arrival_ts, kafka_partition, kafka_offset) = 1)
+, sizes AS (SELECT ch, cohort_hour, count(*) AS n FROM firsts GROUP BY ALL)
+SELECT f.ch, f.cohort_hour,
+       CAST(date_diff('hour', f.cohort_hour, date_trunc('hour', l.arrival_ts)) AS INTEGER) AS hours_later,
+       any_value(s.n) AS cohort_devices, count(DISTINCT l.mid) AS active_devices
+FROM logs l JOIN firsts f USING (mid)
+JOIN sizes s ON s.ch IS NOT DISTINCT FROM f.ch AND s.cohort_hour = f.cohort_hour
+GROUP BY 1, 2, 3
+"""

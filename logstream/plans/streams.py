@@ -24,7 +24,7 @@ from logstream.session import scratch_path
 from logstream.sinks import documents, files, hashes, relational, sequence_files, topics
 from logstream.sources import landing
 from logstream.sources.tables import EVENT_LINES, TEXT_LINES, TOPIC_RECORDS, read_table
-from logstream.streaming import jobs, state
+from logstream.streaming import jobs, state, totals
 
 LOG_COLUMNS = ingest.POSITION_COLUMNS + ingest.DECODED_LOG_COLUMNS
 # The micro-batch after which resuming jobs stop: the 10:00 UTC arrival minute,
@@ -207,8 +207,8 @@ def _changelog_job(spark, data_dir, label, stop_after=None) -> tuple[Replay, str
     log = replay.path("changelog")
 
     def start(stream):
-        totals = jobs.latest_channel_totals(_decoded(stream))
-        return [jobs.start_batches(totals, jobs.changelog_handler(log), replay.path("ck"), mode="update"),
+        latest = jobs.latest_channel_totals(_decoded(stream))
+        return [jobs.start_batches(latest, jobs.changelog_handler(log), replay.path("ck"), mode="update"),
                 _quarantine(replay, stream)]
 
     run_phases(replay, start, stop_after, COARSE_TRIGGER_FILES)
@@ -233,30 +233,50 @@ def channel_count_hash_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     table = replay.path("hash")
 
     def start(stream):
-        totals = jobs.latest_channel_totals(_decoded(stream))
+        latest = jobs.latest_channel_totals(_decoded(stream))
         handler = hashes.table_handler(table, "channel_count", "ch", "cnt")
-        return [jobs.start_batches(totals, handler, replay.path("ck"), mode="update")]
+        return [jobs.start_batches(latest, handler, replay.path("ck"), mode="update")]
 
     run_phases(replay, start, None, COARSE_TRIGGER_FILES)
     return hashes.read_hash_table(spark, table)
 
 
+def _ordinal_job(spark: SparkSession, data_dir: str, label: str, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Number every log of the stream among those of its channel, and write what ``finish`` makes of them.
+
+    Counts carry over, so it makes no difference how many arrival minutes a micro-batch takes.
+    """
+    replay = startup_replay(spark, data_dir, label)
+    out = replay.path("out")
+
+    def start(stream):
+        handler = totals.ordinals_handler("ch", startup.ARRIVAL_ORDER, replay.path("totals"), out, finish)
+        logs = _decoded(stream).select("ch", *startup.ARRIVAL_ORDER)
+        return [jobs.start_batches(logs, handler, replay.path("ck")), _quarantine(replay)]
+
+    run_phases(replay, start, None, COARSE_TRIGGER_FILES)
+    return spark.read.parquet(out).drop(jobs.BATCH_ID_COL)
+
+
 def channel_running_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running count per channel for every log, with counts carried across micro-batches."""
-    def build(decoded):
-        return state.running_counts_stream(decoded, "ch", startup.ARRIVAL_ORDER,
-                                           ["kafka_partition", "kafka_offset", "ch"])
-    return _window_job(spark, data_dir, "running-stream", build,
-                       ["kafka_partition", "kafka_offset", "ch", "ordinal", "running"],
-                       files_per_trigger=COARSE_TRIGGER_FILES)
+    return _ordinal_job(spark, data_dir, "running-stream", lambda logs: logs.select(
+        "kafka_partition", "kafka_offset", "ch", "ordinal", F.col("ordinal").alias("running")))
 
 
 def channel_count_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-every-two count window per channel on the topic stream."""
-    def build(decoded):
-        return state.count_windows_stream(decoded, "ch", startup.ARRIVAL_ORDER, 10, 2)
-    return _window_job(spark, data_dir, "count-window-stream", build, ["ch", "ordinal", "total"],
-                       files_per_trigger=COARSE_TRIGGER_FILES)
+    return _ordinal_job(spark, data_dir, "count-window-stream", lambda logs: logs.where("ordinal % 2 = 0").select(
+        "ch", "ordinal", F.least("ordinal", F.lit(10)).cast("long").alias("total")))
+
+
+def channel_totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of the totals per channel, minute by minute, as removals and additions.
+
+    A consumer that applies them in order has the exact totals after each minute.
+    """
+    return _window_job(spark, data_dir, "totals-changelog", lambda logs: state.totals_changelog(logs, "ch", "arrival_ts"),
+                       ["minute", "is_add", "ch", "total"])
 
 
 def channel_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,11 @@ SELECT ch, make_timestamp(w * 1000) AS window_start, make_timestamp((w + 10000)
 FROM complete LEFT JOIN streamed USING (ch, w)
 WHERE w + 10000 <= (SELECT max(ts) FROM logs) AND complete.cnt <> coalesce(streamed.cnt, 0)
 """
+
+CHANNEL_TOTALS_CHANGELOG_SQL = DECODED_LOGS_CTE + """
+, minutes AS (SELECT ch, date_trunc('minute', arrival_ts) AS minute, count(*) AS added FROM logs GROUP BY ALL)
+, totals AS (SELECT ch, minute, added, sum(added) OVER (PARTITION BY ch ORDER BY minute) AS total FROM minutes)
+SELECT minute, true AS is_add, ch, total::BIGINT AS total FROM totals
+UNION ALL
+SELECT minute, false, ch, (total - added)::BIGINT FROM totals WHERE total > added
+"""

@@ -24,6 +24,8 @@ from logstream.functions.time_buckets import HOURLY_PATTERN, bucket_name
 
 BATCH_ID_COL = "_batch_id"
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+LOCAL_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 class stopping_after_data:
@@ -50,12 +52,25 @@ class stopping_after_data:
         return False
 
 
-def _trigger(writer, once: bool, interval: str | None):
+def _started(spark, writer, checkpoint: str, once: bool, interval: str | None) -> StreamingQuery:
+    """Start a query. Checkpoint files on a local disk are renamed by the JVM itself.
+
+    Spark's default asks the system in a new process for each of them, which takes longer than a small micro-batch.
+    """
     if once:
-        return writer.trigger(availableNow=True)
-    if interval:
-        return writer.trigger(processingTime=interval)
-    return writer
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    before = spark.conf.get(FILE_MANAGER, None)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    local = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri().getScheme() == "file"
+    if before is not None or not local:
+        return writer.start()
+    spark.conf.set(FILE_MANAGER, LOCAL_FILE_MANAGER)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(FILE_MANAGER)
 
 
 def start(df: DataFrame, fmt: str, path: str | None, checkpoint: str, mode: str = "append",
@@ -71,14 +86,14 @@ def start(df: DataFrame, fmt: str, path: str | None, checkpoint: str, mode: str
         writer = writer.option(key, value)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, once, interval).start()
+    return _started(df.sparkSession, writer, checkpoint, once, interval)
 
 
 def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   mode: str = "append", once: bool = True, interval: str | None = None) -> StreamingQuery:
     """Start a checkpointed stream whose micro-batches go to ``handler(batch_df, batch_id)``."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    return _trigger(writer, once, interval).start()
+    return _started(df.sparkSession, writer, checkpoint, once, interval)
 
 
 def write_batch_folder(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:

@@ -1,8 +1,8 @@
-"""Keyed stream state for order-driven counts (running counts, count windows).
+"""Keyed stream state: changelogs of totals, and count windows over weights.
 
-Spark's ``row_number`` and row frames are not available on streams, so these
-operators keep per-key state with ``applyInPandasWithState``: the ordinal so
-far and, for count windows, the weights of the last ``size - 1`` rows. Within
+Spark's ``row_number`` and row frames are not available on streams, so count
+windows keep per-key state with ``applyInPandasWithState``: the ordinal so
+far and the weights of the last ``size - 1`` rows. Within
 a micro-batch a key's rows can arrive in several Arrow chunks and in any
 order, so all chunks are concatenated and sorted by the order columns before
 numbering. Order across micro-batches is the micro-batch order.
@@ -14,11 +14,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_RUNNING_STATE = T.StructType([T.StructField("n", T.LongType())])
+_TOTAL_STATE = T.StructType([T.StructField("total", T.LongType())])
 _WINDOW_STATE = T.StructType([T.StructField("n", T.LongType()),
                               T.StructField("tail", T.ArrayType(T.LongType()))])
 
@@ -31,28 +33,37 @@ def _sorted_rows(chunks: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.Dat
                                                               ignore_index=True)
 
 
-def running_counts_stream(stream: DataFrame, key: str, order: Sequence[str],
-                          carry: Sequence[str]) -> DataFrame:
-    """Per input row: ``carry`` columns, ``ordinal`` and ``running`` (rows so far per key)."""
-    out_fields = [stream.schema[c] for c in carry] + [
-        T.StructField("ordinal", T.LongType()), T.StructField("running", T.LongType())]
-    out_schema = T.StructType(out_fields)
-    cols = list(dict.fromkeys([*carry, *order]))
+def _combined(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, minute) of a task as (key, minute, rows), one for each key of a chunk and its first minute."""
+    for chunk in chunks:
+        key, minute = chunk.schema.names
+        table = pa.Table.from_batches([chunk]).group_by(key).aggregate([(minute, "min"), (minute, "count")])
+        yield from table.select([key, f"{minute}_min", f"{minute}_count"]).rename_columns([key, minute, "rows"]).to_batches()
 
-    def number(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _sorted_rows(chunks, order)
-        if rows.empty:
-            return
-        seen = state.get[0] if state.exists else 0
-        ordinals = np.arange(seen + 1, seen + len(rows) + 1, dtype="int64")
-        state.update((int(seen + len(rows)),))
-        out = rows[list(carry)].copy()
-        out["ordinal"] = ordinals
-        out["running"] = ordinals
-        yield out
 
-    return stream.select(*cols).groupBy(key).applyInPandasWithState(
-        number, out_schema, _RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+def totals_changelog(stream: DataFrame, key: str, time_col: str) -> DataFrame:
+    """The running totals per key of a stream as a changelog (minute, is_add, key, total).
+
+    Each micro-batch gives an addition with the new total of every key that it holds, and a removal with the total
+    before, unless the key is new. Null is a key of its own. ``minute`` is the first minute of ``time_col``, which must not
+    be null, among the key's rows of the micro-batch. Tasks count their rows per key before these are dealt out, so the state
+    of a key that many rows share is reached by a few numbers only.
+    """
+    rows = stream.select(key, F.date_trunc("minute", time_col).alias("minute"))
+    counted = rows.mapInArrow(_combined, T.StructType([*rows.schema.fields, T.StructField("rows", T.LongType())]))
+    schema = T.StructType([T.StructField("minute", T.TimestampType()), T.StructField("is_add", T.BooleanType()),
+                           stream.schema[key], T.StructField("total", T.LongType())])
+
+    def change(key_values: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        counts = pd.concat(chunks)
+        before = state.get[0] if state.exists else None
+        total = (before or 0) + int(counts["rows"].sum())
+        state.update((total,))
+        changes = [(True, total)] if before is None else [(False, before), (True, total)]
+        yield pd.DataFrame({"minute": counts["minute"].min(), "is_add": [is_add for is_add, _ in changes], key: [key_values[0]] * len(changes),
+                            "total": [total for _, total in changes]})
+
+    return counted.groupBy(key).applyInPandasWithState(change, schema, _TOTAL_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def count_windows_stream(stream: DataFrame, key: str, order: Sequence[str], size: int,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logstream.functions.json_logs import is_json_object, parse_log_value
 from logstream.operators.sessions import session_counts
-from logstream.plans import streams
+from logstream.plans import event_streams
 from logstream.session import checkpoint_root
 from logstream.sinks import documents, files
 
@@ -72,5 +72,5 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
 def test_streamed_sessions_and_their_rejects(spark, scratch_dir):
     lines = [(1, 1, "a 1000"), (2, 1, "a 4000"), (3, 1, "b 2000"), (4, 2, "a 9000"), (5, 2, "broken"), (6, 3, "z 60000")]
     spark.createDataFrame(lines, "line_id long, batch_no int, value string").write.parquet(f"{scratch_dir}/event_lines.parquet")
-    found = streams.event_sessions_stream(spark, scratch_dir).collect()
+    found = event_streams.event_sessions_stream(spark, scratch_dir).collect()
     assert sorted((row.key, row.first_ts, row.cnt) for row in found) == [("a", 1000, 2), ("a", 9000, 1), ("b", 2000, 1)]
