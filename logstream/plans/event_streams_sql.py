@@ -43,3 +43,12 @@ LATE_EVENT_DROPS_SQL = PARSED_EVENTS_CTE + _MARKS + """
 SELECT e.line_id, e.batch_no, e.key, e.ts FROM events e JOIN marks USING (batch_no)
 WHERE marks.late IS NOT NULL AND (e.ts - ((e.ts % 2000) + 2000) % 2000) + 2000 <= marks.late
 """
+
+EVENT_STREAM_HEALTH_SQL = PARSED_EVENTS_CTE + _MARKS + """
+, late AS (SELECT e.batch_no, count(*) AS n FROM events e JOIN marks USING (batch_no)
+           WHERE marks.late IS NOT NULL AND (e.ts - ((e.ts % 2000) + 2000) % 2000) + 2000 <= marks.late GROUP BY 1)
+, valid AS (SELECT batch_no, count(*) AS n FROM events GROUP BY 1)
+, every AS (SELECT batch_no, count(*) AS n FROM event_lines GROUP BY 1)
+SELECT batch_no, every.n AS lines, every.n - coalesce(valid.n, 0) AS rejected, coalesce(late.n, 0) AS late, mm AS newest_ts
+FROM every JOIN running USING (batch_no) LEFT JOIN valid USING (batch_no) LEFT JOIN late USING (batch_no)
+"""

@@ -225,3 +225,10 @@ FROM logs l JOIN firsts f USING (mid)
 JOIN sizes s ON s.ch IS NOT DISTINCT FROM f.ch AND s.cohort_hour = f.cohort_hour
 GROUP BY 1, 2, 3
 """
+
+STARTUP_DELIVERY_REPORT_SQL = DECODED_LOGS_CTE + """
+, records AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) arrival_ts, value, top_type, reason FROM classified)
+SELECT date_trunc('hour', arrival_ts) AS hour_start, count(*) AS records, count(value) AS archived,
+       count(*) FILTER (top_type = 'OBJECT') AS indexed, count(*) FILTER (reason IS NULL) AS loaded, count(reason) AS rejected
+FROM records GROUP BY 1
+"""

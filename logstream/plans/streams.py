@@ -310,7 +310,8 @@ def device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         return [jobs.start_batches(profiles, jobs.changelog_handler(table), replay.path("ck"), mode="update"),
                 _quarantine(replay)]
 
-    run_phases(replay, start, STOP_MINUTE, COARSE_TRIGGER_FILES)
+    with jobs.with_large_state(spark):
+        run_phases(replay, start, STOP_MINUTE, COARSE_TRIGGER_FILES)
     return jobs.latest_by_key(spark, table, ["mid"], ["mid", *PROFILE_COLUMNS])
 
 
@@ -449,13 +450,9 @@ def startup_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("value")
 
 
-def _derby_url(replay: Replay) -> str:
-    return f"jdbc:derby:{replay.path('db')};create=true"
-
-
 def _append_load(spark: SparkSession, data_dir: str, label: str, stop_after: str | None = None) -> DataFrame:
     replay = startup_replay(spark, data_dir, label)
-    url = _derby_url(replay)
+    url = relational.derby_url(replay.path("db"))
 
     def start(stream):
         rows = _decoded(stream).select(*startup.LOAD_COLUMNS)
@@ -463,7 +460,7 @@ def _append_load(spark: SparkSession, data_dir: str, label: str, stop_after: str
                 _quarantine(replay, stream)]
 
     run_phases(replay, start, stop_after, COARSE_TRIGGER_FILES)
-    return relational.read_table(spark, url, "startup_log").select(*startup.LOAD_COLUMNS)
+    return relational.read_table(spark, url, "startup_log", "ts").select(*startup.LOAD_COLUMNS)
 
 
 def startup_jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,7 +480,7 @@ def startup_jdbc_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def startup_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded rows merged into a table keyed by topic position, stopped and resumed once."""
     replay = startup_replay(spark, data_dir, "jdbc-upsert")
-    url = _derby_url(replay)
+    url = relational.derby_url(replay.path("db"))
     cols = ["kafka_partition", "kafka_offset", "mid", "uid", "ch", "ts"]
     relational.create_table(spark, url, "startup_log_keyed",
                             '"kafka_partition" INT NOT NULL, "kafka_offset" BIGINT NOT NULL, '
@@ -496,7 +493,22 @@ def startup_load_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
                 _quarantine(replay, stream)]
 
     run_phases(replay, start, STOP_MINUTE, COARSE_TRIGGER_FILES)
-    return relational.read_table(spark, url, "startup_log_keyed").select(*cols)
+    return relational.read_table(spark, url, "startup_log_keyed", "kafka_offset").select(*cols)
+
+
+def recorded_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs per channel in 10-second windows of arrival time, from a recording of topics that idle at times.
+
+    The heartbeat topic goes on while the others idle, and moves the watermark that closes windows. The recording is
+    replayed in micro-batches of 5 seconds of arrival.
+    """
+    step = F.floor(F.unix_seconds("arrival_ts") / 5)
+    replay = Replay(spark, read_table(spark, data_dir, TOPIC_RECORDS), step, "recorded-arrival")
+    replay.land()
+    out = replay.path("out")
+    counts = jobs.heartbeat_windows(replay.stream(), "startup", "heartbeat", "10 seconds")
+    await_all(jobs.start(counts, "parquet", out, replay.path("ck")))
+    return spark.read.parquet(out)
 
 
 def channel_arrival_live(spark: SparkSession, data_dir: str, size: str = "10 seconds",

@@ -13,9 +13,10 @@ so a batch replayed after a failure replaces its earlier attempt.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +29,20 @@ FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 LOCAL_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
-class stopping_after_data:
+@contextmanager
+def started_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Start queries with other session settings, which they keep; the session gets its own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def stopping_after_data(spark: SparkSession):
     """Start queries that stop right after their last data micro-batch.
 
     At the end of its input an ``availableNow`` query runs one more, empty
@@ -38,18 +52,18 @@ class stopping_after_data:
     this block skip empty micro-batches; the final run of a job keeps them so
     that its closed windows are emitted.
     """
+    return started_with(spark, {NO_DATA_BATCHES: "false"})
 
-    def __init__(self, spark):
-        self.spark = spark
 
-    def __enter__(self):
-        self.before = self.spark.conf.get(NO_DATA_BATCHES, "true")
-        self.spark.conf.set(NO_DATA_BATCHES, "false")
-        return self
+def with_large_state(spark: SparkSession):
+    """Start queries whose state may outgrow the executors' memory.
 
-    def __exit__(self, *exc):
-        self.spark.conf.set(NO_DATA_BATCHES, self.before)
-        return False
+    It lies in RocksDB on their disks, and each micro-batch adds its changes to the checkpoint instead of all state.
+    A query must resume with the store that it began with.
+    """
+    return started_with(spark, {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"})
 
 
 def _started(spark, writer, checkpoint: str, once: bool, interval: str | None) -> StreamingQuery:
@@ -61,16 +75,10 @@ def _started(spark, writer, checkpoint: str, once: bool, interval: str | None) -
         writer = writer.trigger(availableNow=True)
     elif interval:
         writer = writer.trigger(processingTime=interval)
-    before = spark.conf.get(FILE_MANAGER, None)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint)
     local = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri().getScheme() == "file"
-    if before is not None or not local:
-        return writer.start()
-    spark.conf.set(FILE_MANAGER, LOCAL_FILE_MANAGER)
-    try:
+    with started_with(spark, {FILE_MANAGER: LOCAL_FILE_MANAGER} if local else {}):
         return writer.start()
-    finally:
-        spark.conf.unset(FILE_MANAGER)
 
 
 def start(df: DataFrame, fmt: str, path: str | None, checkpoint: str, mode: str = "append",
@@ -253,3 +261,18 @@ def live_arrival_counts(stream: DataFrame, key: str = "ch", size: str = "10 seco
                                        [key], "arrival_time", size, slide,
                                        [F.sum("_weight").alias("cnt")])
     return counted.where(F.col("cnt") > 0)
+
+
+def heartbeat_windows(records: DataFrame, topic: str, heartbeat: str, size: str, slide: str | None = None) -> DataFrame:
+    """(ch, window_start, window_end, cnt) of the start-up logs of ``topic`` in windows of arrival time.
+
+    ``records`` holds the records of several topics. Those of ``heartbeat`` count for no channel, but their arrival moves the
+    watermark, so windows also close while ``topic`` idles.
+    """
+    value = F.make_valid_utf8(F.col("value").cast("string"))
+    rows = windows.with_watermark(records.where(F.col("topic").isin(topic, heartbeat)), "arrival_ts", "0 seconds")
+    classified = ingest.classify_startup(rows.select("topic", "arrival_ts", value.alias("value")))
+    is_log = (F.col("topic") == topic) & F.col("reason").isNull()
+    # A filter on the logs could go below the watermark, and the heartbeats with it; their windows are dropped afterwards.
+    counted = windows.window_aggregate(classified, ["ch"], "arrival_ts", size, slide, [F.count_if(is_log).alias("cnt")])
+    return counted.where("cnt > 0")

@@ -53,12 +53,3 @@ def windows_with_late_marks(batches: DataFrame, valid: DataFrame, batch_col: str
     windowed = assign_windows(valid, ts_col, size_ms, slide_ms).join(marks, batch_col, "left")
     kept = F.col("late_mark").isNull() | (F.col("w_end") > F.col("late_mark"))
     return windowed.withColumn("kept", kept)
-
-
-def closed_windows(rows: DataFrame, valid: DataFrame, ts_col: str, delay_ms: int) -> DataFrame:
-    """Keep the (row, window) pairs of windows the stream has closed by the end of input.
-
-    The closing mark is a scalar subquery, M(last) - d.
-    """
-    mark = valid.agg((F.max(ts_col) - delay_ms).alias("closed_mark")).scalar()
-    return rows.where(F.col("w_end") <= mark)

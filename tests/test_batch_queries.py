@@ -27,6 +27,7 @@ CASES = {
     "channel_event_sliding": (startup.channel_event_sliding, startup_sql.CHANNEL_EVENT_SLIDING_SQL),
     "device_sessions": (startup.device_sessions, startup_sql.DEVICE_SESSIONS_SQL),
     "channel_active_devices": (startup.channel_active_devices, startup_sql.CHANNEL_ACTIVE_DEVICES_SQL),
+    "device_retention": (startup.device_retention, startup_sql.DEVICE_RETENTION_SQL),
     "channel_running_counts": (startup.channel_running_counts, startup_sql.CHANNEL_RUNNING_COUNTS_SQL),
     "channel_count_tumbling": (startup.channel_count_tumbling, startup_sql.CHANNEL_COUNT_TUMBLING_SQL),
     "channel_count_sliding": (startup.channel_count_sliding, startup_sql.CHANNEL_COUNT_SLIDING_SQL),

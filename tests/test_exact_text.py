@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from logstream.functions.json_logs import is_json_object, parse_log_value
+from logstream.operators import hour_table
+from logstream.operators.fields import field_types
 from logstream.operators.sessions import session_counts
 from logstream.plans import event_streams
 from logstream.session import checkpoint_root
-from logstream.sinks import documents, files
+from logstream.sinks import documents, files, relational
 
 
 @pytest.mark.parametrize("value, valid", [
@@ -57,6 +59,40 @@ def test_bulk_requests_have_a_line_for_each_source():
         handle('{"ch":"bad"}')
 
 
+def test_field_types_at_any_depth(spark):
+    values = ['{"a":1,"a":"x","b":{"c/d":null,"e~":[1,[{"f":true},{"f":false}],"s",[]]},"":{}}', '{"a":2.50,"b":[]}', '{"a":1e3,"b":[{"f":null}]}',
+              '[{"a":1}]', "{", None, "{}", '{"A":{"b":{"c":{"d":[0,0]}}}}']
+    found = {tuple(row) for row in field_types(spark.createDataFrame([(v,) for v in values], "value string")).collect()}
+    assert found == {
+        ("/a", "string", 1), ("/a", "number", 2), ("/b", "object", 2), ("/b/c~1d", "null", 1), ("/b/e~0", "number", 1), ("/b/e~0", "object", 1),
+        ("/b/e~0", "string", 1), ("/b/e~0/f", "boolean", 1), ("/", "object", 1), ("/b/f", "null", 1), ("/A", "object", 1), ("/A/b", "object", 1),
+        ("/A/b/c", "object", 1), ("/A/b/c/d", "number", 1)}
+
+
+def test_hours_are_loaded_anew_and_others_stay(spark, scratch_dir):
+    table, archive = f"{scratch_dir}/table", f"{scratch_dir}/archive"
+    first = spark.createDataFrame([("h1", None), ("h2", "kept"), ("h3", "gone")], "hour string, ch string")
+    hour_table.load_hours(first, table, first.select("hour"), 1)
+    spark.createDataFrame([("h1", '{"ch":"a"}'), ("h1", "broken"), ("h2", '{"ch":"other"}')], "hour string, value string").write.partitionBy(
+        "hour").parquet(archive)
+    for _ in range(2):
+        hour_table.repair_hours(spark, archive, table, ["h1", "h3"], ["ch"], 2, f"{scratch_dir}/rejects")
+        rows = {tuple(row) for row in hour_table.read_hours(spark, table, "ch string").collect()}
+        assert rows == {("h1", "a", 2), ("h2", "kept", 1)}
+    assert [row.value for row in spark.read.parquet(f"{scratch_dir}/rejects").collect()] == ["broken"]
+
+
+def test_relational_tables_are_read_in_parts(spark, scratch_dir):
+    url = relational.derby_url(f"{scratch_dir}/db")
+    rows = [(k, k * 10) for k in range(20)] + [(100, None)]
+    relational.append_handler(url, "numbers")(spark.createDataFrame(rows, "id long, n long"), 0)
+    found = relational.read_table(spark, url, "numbers", "n", parts=4)
+    assert found.rdd.getNumPartitions() == 4
+    assert sorted(tuple(row) for row in found.collect()) == rows
+    relational.append_handler(url, "nothing")(spark.createDataFrame([], "n long"), 0)
+    assert relational.read_table(spark, url, "nothing", "n").count() == 0
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     class Session:
         class conf:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bags import diff, duckdb_bag, spark_bag
 from conftest import data_root
-from logstream.plans import event_streams, event_streams_sql, events_sql, startup_sql, streams, streams_sql, words_sql
+from logstream.plans import delivery, event_streams, event_streams_sql, events_sql, startup_sql, streams, streams_sql, words_sql
 
 CASES = {
     "startup_stream_to_table": (streams.startup_stream_to_table, startup_sql.DECODE_STARTUP_LOGS_SQL),
@@ -50,6 +50,9 @@ CASES = {
     "event_sliding_stream": (event_streams.event_sliding_stream, event_streams_sql.EVENT_SLIDING_STREAM_SQL),
     "window_timestamp_sets_stream": (event_streams.window_timestamp_sets_stream,
                                      event_streams_sql.WINDOW_TIMESTAMP_SETS_STREAM_SQL),
+    "event_stream_health": (event_streams.event_stream_health, event_streams_sql.EVENT_STREAM_HEALTH_SQL),
+    "channel_totals_changelog": (streams.channel_totals_changelog, streams_sql.CHANNEL_TOTALS_CHANGELOG_SQL),
+    "startup_delivery_report": (delivery.startup_delivery_report, startup_sql.STARTUP_DELIVERY_REPORT_SQL),
     "late_event_drops": (event_streams.late_event_drops, event_streams_sql.LATE_EVENT_DROPS_SQL),
 }
 

@@ -1,9 +1,15 @@
 """Streaming jobs over small landing folders with fixed micro-batch boundaries."""
 
+import contextlib
+import datetime as dt
+import os
+import pathlib
+
+import pytest
 from pyspark.sql import functions as F
 
-from logstream.sources import landing
-from logstream.streaming import jobs, state
+from logstream.sources import landing, text_files
+from logstream.streaming import jobs, state, totals
 
 
 def _run(query):
@@ -28,14 +34,40 @@ def test_count_window_stream_carries_weights_across_batches(spark, scratch_dir):
     assert got == [("a", 2, 3), ("a", 4, 10), ("a", 6, 21), ("a", 8, 36), ("a", 10, 55), ("a", 12, 75)]
 
 
-def test_running_counts_stream(spark, scratch_dir):
-    rows = [("a", i, 0 if i <= 5 else 1) for i in range(1, 14)] + [(None, 1, 1)]
-    schema = _land(spark, rows, "key string, seq long, b int", f"{scratch_dir}/in")
-    stream = landing.read_landing(spark, f"{scratch_dir}/in", schema)
-    out = state.running_counts_stream(stream, "key", ["seq"], ["key", "seq"])
-    _run(jobs.start(out, "parquet", f"{scratch_dir}/out", f"{scratch_dir}/ck"))
-    got = sorted((r.key or "", r.seq, r.ordinal, r.running) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
-    assert got == sorted([("a", i, i, i) for i in range(1, 14)] + [("", 1, 1, 1)])
+def test_ordinals_go_on_across_batches_and_replays(spark, scratch_dir):
+    out = f"{scratch_dir}/out"
+    handle = totals.ordinals_handler("key", ["seq"], f"{scratch_dir}/totals", out, lambda rows: rows.select("key", "seq", "ordinal"))
+    batches = [[("a", 5), ("a", 1), ("b", 2)], [("a", 7), (None, 1)], [("a", 9), ("b", 8), (None, 3)]]
+    # The second micro-batch runs again, as after a failure.
+    for batch_id in (0, 1, 1, 2):
+        handle(spark.createDataFrame(batches[batch_id], "key string, seq long"), batch_id)
+    found = {(row.key, row.seq, row.ordinal) for row in spark.read.parquet(out).collect()}
+    assert found == {("a", 1, 1), ("a", 5, 2), ("a", 7, 3), ("a", 9, 4), ("b", 2, 1), ("b", 8, 2), (None, 1, 1), (None, 3, 2)}
+
+
+def test_text_files_that_land_between_runs_are_loaded_once(spark, scratch_dir):
+    folder, table = pathlib.Path(scratch_dir, "files"), f"{scratch_dir}/table"
+    for name, text in {"a.txt": "one\n\n two \r\n", "sub/b.txt": "é\tthree"}.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+        text_files.load_text_files(text_files.text_file_stream(spark, str(folder)), table, f"{scratch_dir}/ck").awaitTermination()
+    found = sorted((os.path.basename(row.file_path), row.value) for row in spark.read.parquet(table).collect())
+    assert found == [("a.txt", ""), ("a.txt", " two \r"), ("a.txt", "one"), ("b.txt", "é\tthree")]
+
+
+def test_heartbeats_close_windows_while_the_topic_idles(spark, scratch_dir):
+    def record(topic, second, value=None):
+        return topic, value and bytearray(value), dt.datetime(2026, 3, 8, 8, 0, second), second // 5
+
+    records = [record("startup", 1, b'{"ch":"a"}'), record("startup", 2, b"broken"), record("startup", 3, b"{}"), record("startup_merged", 4, b"{}"),
+               record("heartbeat", 12), record("heartbeat", 16), record("heartbeat", 21)]
+    table = spark.createDataFrame(records, "topic string, value binary, arrival_ts timestamp, b int")
+    landing.land_batches(table, F.col("b"), f"{scratch_dir}/in")
+    counts = jobs.heartbeat_windows(landing.read_landing(spark, f"{scratch_dir}/in", table.schema), "startup", "heartbeat", "10 seconds")
+    _run(jobs.start(counts, "parquet", f"{scratch_dir}/out", f"{scratch_dir}/ck"))
+    found = {(row.ch, row.window_end - row.window_start, row.cnt) for row in spark.read.parquet(f"{scratch_dir}/out").collect()}
+    assert found == {("a", dt.timedelta(seconds=10), 1), (None, dt.timedelta(seconds=10), 1)}
 
 
 def _window_stream(spark, landing_dir, schema):
@@ -46,7 +78,13 @@ def _window_stream(spark, landing_dir, schema):
                                 first_ts_order="line_id")
 
 
-def test_resumed_window_stream_equals_one_run(spark, scratch_dir):
+@pytest.mark.parametrize("state", [jobs.with_large_state, lambda spark: contextlib.nullcontext()])
+def test_resumed_window_stream_equals_one_run(spark, scratch_dir, state):
+    with state(spark):
+        _compare_resumed_windows(spark, scratch_dir)
+
+
+def _compare_resumed_windows(spark, scratch_dir):
     lines = ["a 10000", "b 10100", "a 13000", "a 10500", "b 16000", "a 10600", "a 20000", "b 30000"]
     rows = [(i, i, v) for i, v in enumerate(lines)]
     df = spark.createDataFrame(rows, "line_id long, batch_no int, value string")
