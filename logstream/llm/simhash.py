@@ -96,9 +96,15 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         return [doc_id.isNull().alias("_unnamed"), F.coalesce(doc_id, F.lit(0)).alias("_id"), text_hash.alias("_hash")]
 
     key = ["_unnamed", "_id", "_hash"]
-    first = _grouped(docs, shingle_words).select("root", F.struct(*row_id(F.col("text_hash"))).alias("row")).groupBy("root").agg(
-        F.min("row").alias("row")).select("row.*")
-    return docs.select("*", *row_id(F.xxhash64("text"))).join(first, key, "left_semi").dropDuplicates(key).select(docs.columns)
+    rows = _grouped(docs, shingle_words).select("root", F.struct(*row_id(F.col("text_hash"))).alias("row"))
+    counted = rows.groupBy("row").agg(F.min("root").alias("root"), F.count(F.lit(1)).alias("copies"))
+    first = rows.groupBy("root").agg(F.min("row").alias("first"))
+    # Few rows go or repeat, and so the texts can mostly stay where they are.
+    marked = tables.written(counted.join(first, "root").where("row <> first or copies > 1").select(
+        "row.*", (F.col("row") == F.col("first")).alias("stays")), "rows-to-drop")
+    named = docs.select("*", *row_id(F.xxhash64("text")))
+    once = named.join(marked.where("stays").drop("stays"), key, "left_semi").dropDuplicates(key)
+    return named.join(marked.drop("stays"), key, "left_anti").unionByName(once).select(docs.columns)
 
 
 def _links(classes: DataFrame) -> DataFrame:
