@@ -111,19 +111,29 @@ def test_raked_weights_fit_every_marginal(spark):
             assert abs(sum(row.weight for row in weights if row[name] == value) - target) < 1e-4
 
 
-def test_sampling_takes_the_share_and_lifts_small_sources(spark):
-    docs = [(k, "word " * 20, "en", "big" if k % 10 else "small") for k in range(3000)]
-    odd = [(None, None, None, None), (5000, "", None, "small"), docs[0], docs[0]]
-    table = spark.createDataFrame(docs + odd, "doc_id long, text string, lang string, source string")
-    found = mixing.sampled(table, keep=0.5).collect()
+def test_sampling_meets_given_targets(spark):
+    docs = [(k, "word " * 20, ("en", "de", "fr")[k % 3], "big" if k % 10 else "small", "x") for k in range(6000)]
+    odd = [(None, None, None, None, None), (7000, "", None, "small", None), docs[0], docs[0]]
+    table = spark.createDataFrame(docs + odd, "doc_id long, text string, lang string, source string, kept string")
+    # The small source has a tenth of all rows and should get a quarter of the sample; nothing is asked of French.
+    targets = {"source": {"small": 1, "big": 3, "unseen": 9}, "lang": {"en": 2, "de": 1}}
+    found = mixing.sampled(table, targets, tolerance=0.05).collect()
     assert len(found) == len(docs) + len(odd)
-    kept = Counter(row.source for row in found if row.kept)
-    assert abs(sum(row.tokens for row in found if row.kept) / sum(row.tokens for row in found) - 0.5) < 0.05
-    assert kept["small"] / 300 > kept["big"] / 2700
+    kept = [row for row in found if row.kept]
+    total = sum(row.tokens for row in kept)
+    for name, value, share in (("source", "small", 1 / 4), ("lang", "en", 2 / 3), ("lang", "fr", 0)):
+        assert abs(sum(row.tokens for row in kept if row[name] == value) / total - share) < 0.04
+    # As much is kept as the smaller source allows: all of its English texts at least.
+    assert all(row.kept for row in found if row.source == "small" and row.lang == "en")
     assert len({row.kept for row in found if row.doc_id == 0}) == 1
     assert mixing.sampled(table.limit(0)).count() == 0
 
 
+def test_even_shares_keep_everything(spark):
+    table = spark.createDataFrame([(k, "word " * 20, "en", "ab"[k % 2]) for k in range(100)], "doc_id long, text string, lang string, source string")
+    assert mixing.sampled(table).where("kept").count() == 100
+
+
 def test_plan_uses_up_any_histogram():
     rng = np.random.default_rng(5)
     for counts in (rng.integers(0, 9, 65), np.eye(1, 65, 40, dtype=int)[0] * 1000, np.zeros(65, int)):
