@@ -72,7 +72,8 @@ def measures(docs: DataFrame) -> DataFrame:
         *(window["at"] + k for k in range(3)))))
     return counted.select(
         *docs.columns,
-        F.lit(1).alias("one"),
+        # Always 1. Spark moves no filter on the verdict below a column that depends on the task, and so measures each text once.
+        F.when(F.spark_partition_id() >= 0, 1).otherwise(0).alias("one"),
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.regexp_replace(text, tables.WORD_GAP, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
@@ -105,10 +106,7 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with the columns of ``docs``."""
-    measured = measures(docs.select(F.struct("*").alias("_row"), "text"))
-    # Spark moves no filter below a column that depends on the task, and so measures each text once.
-    return measured.withColumn("_task", F.spark_partition_id()).where(
-        passes(BASE_RULES + RULES) & (F.col("_task") >= 0)).select("_row.*")
+    return measures(docs.select(F.struct("*").alias("_row"), "text")).where(passes(BASE_RULES + RULES)).select("_row.*")
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from logstream.llm import line_dedup, personal_data, quality_rules, simhash
 
@@ -143,6 +145,18 @@ def test_shared_lines_go_and_copies_stay(spark):
     sites = {row.sites for row in line_dedup.shared_lines(table, min_sites=9).collect()}
     assert sites == {9}
     assert line_dedup.without_boilerplate(table.limit(0)).count() == 0
+    # Too many shared lines to hold: the same result by a join.
+    joined = line_dedup.without_boilerplate(table.withColumn("n_removed", F.lit("clashes")), min_sites=8, most_held=0)
+    assert sorted(map(str, joined.collect())) == sorted(map(str, found))
+
+
+def test_filters_on_a_verdict_measure_each_text_once(spark):
+    # These texts took minutes when the filter was applied below the measures.
+    docs = spark.createDataFrame([(k, " ".join(f"the w{i % 997} {k}" for i in range(2000)), "x") for k in range(8)], "doc_id long, text string, one string")
+    judged = quality_rules.judged(docs)
+    start = time.monotonic()
+    assert judged.where("kept").count() + judged.where("not kept").count() == 8
+    assert time.monotonic() - start < 60
 
 
 def test_shared_lines_go_whatever_their_share_of_the_text(spark):
