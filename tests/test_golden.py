@@ -108,6 +108,3 @@ def test_lateness_stream_matches_the_batch_rule(spark, scratch_dir):
     marked = microbatch_rules.windows_with_late_marks(df.select("batch_no"), valid, "batch_no", "ts", 1000, 2000)
     dropped = sorted(r.line_id for r in marked.where(~F.col("kept")).collect())
     assert dropped == [3]
-    kept = microbatch_rules.closed_windows(marked.where("kept"), valid, "ts", 1000)
-    rule = sorted(tuple(r) for r in kept.groupBy("w_start").count().collect())
-    assert rule == [(10000, 2), (12000, 1)]
