@@ -3,12 +3,14 @@
 Strict spans follow fixed rules for mail addresses, IP addresses, card numbers and phone numbers.
 Generators with high recall also propose every token with an at-sign and every group of digits, with
 and without blanks inside, so that candidates overlap. Boosted trees learn from the strict spans what
-the format and the words before such data look like, and add candidates that are as likely to be personal data as
+the format and the words before such data look like. They also see each phone number as it is written at home, without
+its country code, and dates and other numbers that are none. They add candidates that are as likely to be personal data as
 a threshold for each kind asks. Everything runs as column expressions over whole texts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +40,11 @@ CANDIDATES = (
 FEATURES = ("kind", "digits", "groups", "dots", "plus", "cue")
 #: Words that often stand before such data.
 CUES = r"(?i)(?:mail|contact|phone|tel|call|fax|mobile|card|visa|ip|host|server)\W{0,3}$"
+#: (digits, groups, dots) of numbers that are no phone numbers: years, dates, times, amounts, order and book numbers, versions.
+OTHER_NUMBERS = (
+    (8, 2, 0), (8, 3, 0), (8, 3, 2), (12, 5, 0), (14, 6, 0), (7, 1, 0), (7, 2, 0), (7, 3, 2), (8, 1, 0), (9, 1, 0), (9, 3, 2), (10, 1, 0),
+    (10, 4, 3), (10, 5, 0), (11, 1, 0), (11, 2, 1), (12, 1, 0), (12, 4, 3), (13, 1, 0), (13, 5, 0),
+)
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -122,7 +129,10 @@ def with_strict_spans(docs: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame, precision: float = 0.95) -> Detector:
-    """Learn from all of ``docs`` which candidates are strict spans of their kind.
+    """Learn from all of ``docs`` which candidates are like strict spans of their kind.
+
+    Each phone number counts once as it is and once without plus sign and country code. As many of each of OTHER_NUMBERS are
+    set against these.
 
     The driver gets a count for each combination of features, of which there are at most some thousands.
     A kind's threshold is the lowest at which the share of strict spans among the candidates above it
@@ -130,10 +140,20 @@ def fit(docs: DataFrame, precision: float = 0.95) -> Detector:
     """
     spans = with_strict_spans(docs).where(F.col("text").rlike("[0-9@]")).select(
         "strict", F.explode(_candidates(F.col("text"))).alias("x"))
-    known = F.exists("strict", lambda y: _overlaps(F.col("x"), y) & (y["kind"] == F.col("x.kind")))
-    counts = spans.select("x.features.*", known.cast("int").alias("known")).groupBy(*FEATURES).agg(
+    known = F.exists("strict", lambda y: (F.col("x.start") == y["start"]) & (y["kind"] == F.col("x.kind")))
+    # Parts of a strict span are neither the one nor the other.
+    seen = spans.select("x.features.*", known.cast("int").alias("known"), F.exists("strict", lambda y: _overlaps(F.col("x"), y)).alias(
+        "inside")).where("known = 1 or not inside").groupBy(*FEATURES).agg(
         F.sum("known").alias("positive"), F.count("known").alias("total")).collect()
-    counts = sorted(map(tuple, counts))
+    counts = Counter()
+    for *cell, positive, total in seen:
+        counts[tuple(cell)] += np.array([positive, total])
+        kind, digits, groups, dots, plus, cue = cell
+        if KINDS[kind] == "phone" and plus and positive:
+            counts[kind, digits - 1, groups - 1, dots, 0, cue] += np.array([positive, positive])
+            for other in OTHER_NUMBERS:
+                counts[kind, *other, 0, cue] += np.array([0, positive])
+    counts = sorted((*cell, *numbers) for cell, numbers in counts.items())
     table = np.array(counts, dtype=np.int64).reshape(-1, len(FEATURES) + 2)
     cells, positive, total = table[:, :-2], table[:, -2], table[:, -1]
     model = boost(list(FEATURES), cells, positive, total)

@@ -83,6 +83,20 @@ def test_strict_spans_match_plain_patterns_and_stay(spark):
     assert personal_data.fit(docs.limit(0)).least == [float("inf")] * 4
 
 
+def test_trees_find_phone_numbers_without_country_code(spark):
+    # Made-up numbers. The strict rules only know those with a plus sign.
+    known = [f"word {k} call +1 ({200 + k}) 555-{1000 + 7 * k} or write" for k in range(80)]
+    personal = [f"ask for ({300 + k}) 555-{2000 + 3 * k} there" for k in range(20)] + [f"it is {300 + k}-555-{2000 + 3 * k}, Anna" for k in range(20)]
+    others = ["on 2026-03-08 at noon", "from 08.03.2026 on", "in 1999-2004 only", "order 1234567890 came", "at 2026-03-08 10:15 sharp", "cost 12.345.678 in all",
+              "book 978-3-16-148410-0 of it", "number 4111111111111112 fails", "page 300.1.1.1 has none"] * 3
+    detector = personal_data.fit(rows(spark, known))
+    found = personal_data.detected(rows(spark, personal + others), detector).where("doc_id is not null").dropDuplicates(["doc_id"]).collect()
+    hits = {row.doc_id for row in found if row.spans}
+    right = len(hits & set(range(len(personal))))
+    assert right / len(personal) >= 0.9 and right / len(hits) >= 0.9
+    assert not any(row.strict for row in found)
+
+
 def plain_fingerprint(text, size):
     words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
     shingles = [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
