@@ -22,8 +22,8 @@ LOG_STRING_FIELDS = [
 ]
 LOG_FIELDS = LOG_STRING_FIELDS + ["ts"]
 
-# ``ts`` is read as text so that both 1772... and "1772..." decode; every other
-# JSON value is rendered as its JSON text by the parser.
+# ``ts`` is read as text so that both 1772... and "1772..." decode. The parser renders
+# other JSON values anew; ``parse_unusual_log`` keeps their text where that makes a difference.
 _LOG_ARRAY_SCHEMA = T.ArrayType(
     T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS])
 )
@@ -58,6 +58,41 @@ def parse_log_value(value: Column) -> Column:
     return F.from_json(wrapped, _LOG_ARRAY_SCHEMA, STRICT_JSON_OPTIONS)
 
 
+# JSON values by their outer form. The possessive loops keep the matcher from recursing over long messages.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+# Objects and arrays may lie this deep in each other for their text to be kept.
+MAX_DEPTH = 30
+for _ in range(MAX_DEPTH - 1):
+    _NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{_NESTED})*+[\]}}]'
+_FIELD = rf'\s*+({_STRING})\s*+:\s*+({_STRING}|[^\s"\[\]{{}},:]++|{_NESTED})\s*+'
+_WHOLE_OBJECT = rf"^\s*+\{{(?:{_FIELD},?+)++\}}\s*+\z"
+# A value whose text the parser may change: an object, an array, a fraction, an exponent or -0.
+_UNUSUAL_VALUE = r':\s*+(?:[\[{]|-0|-?+[0-9]++[.eE])'
+# Such a value of a log field, whose name may hold escapes. It takes longer to look for, so it comes second.
+_UNUSUAL_FIELD = rf'(?:"(?:{"|".join(LOG_FIELDS)})|\\u00[^"]*+)"\s*+{_UNUSUAL_VALUE}'
+
+
+def parse_unusual_log(value: Column) -> Column:
+    """The log struct of a JSON object with the exact text of values that are not strings, such as ``1.50``.
+
+    Null where the parser's own rendering is exact, and for objects nested deeper than ``MAX_DEPTH``. ``value`` must
+    be known to be one JSON object. Its outer values are set in quotes as they stand and then parsed as strings.
+    """
+    def quoted(text: Column) -> Column:
+        for plain, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+            text = F.replace(text, F.lit(plain), F.lit(escaped))
+        return F.concat(F.lit('"'), text, F.lit('"'))
+
+    field = F.lit(rf"\G[{{,\s]*+{_FIELD}")
+    fields = F.zip_with(
+        F.regexp_extract_all(value, field, F.lit(1)), F.regexp_extract_all(value, field, F.lit(2)),
+        lambda name, text: F.concat(name, F.lit(":"), F.when(text.startswith('"') | (text == "null"), text).otherwise(quoted(text))))
+    strings = F.concat(F.lit("[{"), F.array_join(fields, ","), F.lit("}]"))
+    return F.when(value.rlike(_UNUSUAL_VALUE) & value.rlike(_UNUSUAL_FIELD) & value.rlike(_WHOLE_OBJECT),
+                  F.get(F.from_json(strings, _LOG_ARRAY_SCHEMA, STRICT_JSON_OPTIONS), 0))
+
+
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when ``value`` is exactly one JSON object.
 

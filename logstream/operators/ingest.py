@@ -16,6 +16,7 @@ from logstream.functions.json_logs import (
     integer_text_to_long,
     is_json_object,
     parse_log_value,
+    parse_unusual_log,
 )
 from logstream.functions.lines import event_key, event_time, event_ts, space_fields
 
@@ -39,7 +40,7 @@ def classify_startup(messages: DataFrame, value_col: str = "value") -> DataFrame
     """Add the decoded log fields, ``ts``, ``event_time`` and ``reason`` to each message.
 
     Strings are the JSON string's text, the JSON text of another value
-    (``42`` gives ``'42'``), or null. ``ts`` is 0 when absent or null. Keys are
+    (``42`` gives ``'42'`` and ``1.50`` gives ``'1.50'``), or null. ``ts`` is 0 when absent or null. Keys are
     case-sensitive and a repeated key keeps its last value. ``reason`` is null
     for a valid row, else ``null_value``, ``not_object`` or ``bad_ts``. The
     decoded columns are null on rejected rows.
@@ -51,8 +52,9 @@ def classify_startup(messages: DataFrame, value_col: str = "value") -> DataFrame
     # a non-deterministic column, so it cannot inline (and re-run) the parse in
     # every predicate.
     parsed = messages.select("*", parse_log_value(value).alias("_parsed"),
+                             parse_unusual_log(value).alias("_exact"),
                              F.spark_partition_id().alias("_part"))
-    log = F.get(F.col("_parsed"), 0)
+    log = F.coalesce(F.col("_exact"), F.get(F.col("_parsed"), 0))
     is_object = is_json_object(value, F.col("_parsed"))
     staged = parsed.select(
         "*",

@@ -36,6 +36,23 @@ def test_decode_and_reject_reasons(spark):
         "not_object", "not_object"]
 
 
+def test_values_that_are_no_strings_keep_their_text(spark):
+    # Made-up messages for the test: what follows "uid" is the expected text, and the last ones are no JSON.
+    deep = "[" * 40 + "]" * 40
+    exact = ["1.50", "1e3", "-0", "-0.0", "12345678901234567890123", "1E+2", "true", '{"a" : [1.0, "x\\"}\\n"],\n\t"b":{}}', "[ ]", "[[1 ,2],{}]"]
+    messages = [f'{{"mid":"m","extra":{{"uid":2.50}}, "uid" : {text} ,"ts":7,"ch":"a,\\"b\\":1.0"}}' for text in exact]
+    messages += ['{"uid":1.5,"u\\u0069d":2.50}', '{"uid":1.50,"uid":null}', f'{{"uid":{deep}}}', '{"ts":1.0}', '{"ts":-0}',
+                 '{"uid":01.50}', '{"uid":1.50,}', '{"uid":1.50} x', '{"uid":1.50 "ch":"a"}', '{"uid":[1.50}', '{,"uid":1.50}']
+    rows = [(0, i, value) for i, value in enumerate(messages)]
+    found = ingest.classify_startup(spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string")).orderBy("kafka_offset").collect()
+    n = len(exact)
+    assert [row.uid for row in found[:n]] == exact
+    assert {(row.mid, row.ch, row.ts, row.reason) for row in found[:n]} == {("m", 'a,"b":1.0', 7, None)}
+    assert [row.uid for row in found[n:n + 3]] == ["2.50", None, deep]
+    assert [(row.reason, row.ts) for row in found[n + 3:n + 5]] == [("bad_ts", None), (None, 0)]
+    assert {row.reason for row in found[n + 5:]} == {"not_object"}
+
+
 def test_routing_and_channel_window_counts(spark):
     logs = ingest.decode_startup(_messages(spark)).where(F.col("ts") > 0)
     tagged = routing.tag_rows(logs)
