@@ -46,6 +46,8 @@ OTHER_NUMBERS = (
     (10, 4, 3), (10, 5, 0), (11, 1, 0), (11, 2, 1), (12, 1, 0), (12, 4, 3), (13, 1, 0), (13, 5, 0),
 )
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+MATCHES = "array<struct<start:int,end:int,found:string,before:string>>"
+BLOCK = 500
 
 
 class Detector(NamedTuple):
@@ -59,16 +61,29 @@ def _matches(text: Column, pattern: str) -> Column:
     """(start, end, found, before) of the leftmost matches that don't overlap, in code points."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(between.alias("before"), found.alias("found"))
-    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
+    none = F.array().cast(MATCHES)
 
-    def add(done: Column, part: Column) -> Column:
-        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + F.length(part["before"])
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), (start + F.length(part["found"])).alias("end"),
-            part["found"].alias("found"), F.right(part["before"], F.lit(12)).alias("before"))))
+    def last_end(done: Column) -> Column:
+        return F.get(done, F.size(done) - 1)["end"]
 
+    def placed(parts: Column) -> Column:
+        # Each step copies the array that it adds to. Blocks keep these short in texts with very many matches.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")),
+                             lambda k: F.slice(parts, k * BLOCK + 1, F.lit(BLOCK)))
+        return F.flatten(F.aggregate(blocks, F.array().cast(f"array<{MATCHES}>"), add_block))
+
+    def add_block(done: Column, block: Column) -> Column:
+        def add(here: Column, part: Column) -> Column:
+            start = F.coalesce(last_end(here), last_end(F.get(done, F.size(done) - 1)), F.lit(0)) + F.length(part["before"])
+            return F.concat(here, F.array(F.struct(
+                start.alias("start"), (start + F.length(part["found"])).alias("end"),
+                part["found"].alias("found"), F.right(part["before"], F.lit(12)).alias("before"))))
+
+        return F.concat(done, F.array(F.aggregate(block, none, add)))
+
+    # As the one element of an array, the parts are found once and not again for each block.
     return F.when(text.rlike(pattern), F.filter(
-        F.aggregate(parts, none, add), lambda x: x["found"].isNotNull())).otherwise(none)
+        F.get(F.transform(F.array(parts), placed), 0), lambda x: x["found"].isNotNull())).otherwise(none)
 
 
 def _digits(found: Column) -> Column:

@@ -83,6 +83,13 @@ def test_strict_spans_match_plain_patterns_and_stay(spark):
     assert personal_data.fit(docs.limit(0)).least == [float("inf")] * 4
 
 
+def test_strict_spans_of_a_text_with_very_many_numbers(spark):
+    # Made-up addresses and numbers.
+    text = "é a 17, b 5; " * 40_000 + "to x@example.org or +1 555 555 0100 🎉 " * 1_100
+    found = personal_data.with_strict_spans(rows(spark, [text])).select(personal_data._listed("strict").alias("strict")).first()
+    assert found.strict == strict_spans(text)
+
+
 def test_trees_find_phone_numbers_without_country_code(spark):
     # Made-up numbers. The strict rules only know those with a plus sign.
     known = [f"word {k} call +1 ({200 + k}) 555-{1000 + 7 * k} or write" for k in range(80)]
