@@ -57,11 +57,14 @@ def rendered(turns: DataFrame, max_chars: int = 1_000_000, context_chars: int =
     learned once. Exact repeats of a turn count once, and different texts with the same number follow each other by role and
     text. A null text is empty, and a null role is the participant ``unknown``. A turn without conv_id or number is a
     dialogue of its own, whose episode is null if the turn has no number. Dialogues with system turns alone have no row.
+
+    Marks of turns inside a text or role, such as ``<|im_end|>``, get a backslash after the ``<``, and those that had some get one
+    more, so taking one away gives the text back. Line breaks in a role are shown as spaces.
     """
     numbered = F.when(F.get("turns", F.lit(0))["turn"].isNotNull(), F.col("episode")).alias("episode")
     views = _episodes(turns, max_chars, context_chars).select("conv_id", numbered, "turns", F.explode("speakers").alias("speaker"))
     parts = views.withColumn("parts", F.transform("turns", lambda x: F.struct(
-        _header(x["role"]).alias("header"), F.concat(x["text"], F.lit(TURN_END)).alias("said"),
+        _header(x["role"]).alias("header"), F.concat(_unmarked(x["text"]), F.lit(TURN_END)).alias("said"),
         (x["new"] & (x["role"] == F.col("speaker"))).alias("own"))))
     none = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start:int,end:int>>").alias("learned"))
 
@@ -77,9 +80,14 @@ def rendered(turns: DataFrame, max_chars: int = 1_000_000, context_chars: int =
         F.aggregate("parts", none, add)["learned"].alias("learned"))
 
 
+def _unmarked(said: Column) -> Column:
+    """``said`` without marks of turns, which could pass for turns of their own: each gets a backslash more."""
+    return F.regexp_replace(said, r"<(\\*+\|im_)", r"<\\$1")
+
+
 def _header(role: Column) -> Column:
     shown = F.when(role == F.col("speaker"), F.lit("assistant")).when(role == SYSTEM, F.lit(SYSTEM)).otherwise(
-        F.concat(F.lit("user name="), role))
+        F.concat(F.lit("user name="), F.regexp_replace(_unmarked(role), r"\R", " ")))
     return F.concat(F.lit(TURN_START), shown, F.lit("\n"))
 
 
