@@ -10,6 +10,7 @@ micro-batch, land the rest of the input, and restart from the same checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -67,6 +68,10 @@ class Replay:
     def stream(self, files_per_trigger: int = 1) -> DataFrame:
         return landing.read_landing(self.spark, self.landing, self.table.schema, files_per_trigger)
 
+    def window_state(self):
+        """Start queries that take one landed batch at a time and keep no state but that of open windows."""
+        return jobs.with_window_state(self.spark, landing.landed_bytes(self.spark, self.landing) // max(1, self.landed))
+
 
 def startup_replay(spark: SparkSession, data_dir: str, label: str) -> Replay:
     return Replay(spark, startup.messages(spark, data_dir), landing.arrival_minute(), label)
@@ -90,17 +95,24 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def run_phases(replay: Replay, start: Callable[[DataFrame], list[StreamingQuery]],
                stop_after=None, files_per_trigger: int = 1) -> None:
-    """Run the job over the whole input, stopping and resuming after ``stop_after``."""
+    """Run the job over the whole input, stopping and resuming after ``stop_after``.
+
+    Jobs that read one file per trigger have a watermark or very few keys, so their state stays small.
+    """
+    def started() -> list[StreamingQuery]:
+        with replay.window_state() if files_per_trigger == 1 else nullcontext():
+            return start(replay.stream(files_per_trigger))
+
     if stop_after is None:
         replay.land()
-        await_all(*start(replay.stream(files_per_trigger)))
+        await_all(*started())
         return
     replay.land(upto=stop_after)
     with jobs.stopping_after_data(replay.spark):
-        queries = start(replay.stream(files_per_trigger))
+        queries = started()
     await_all(*queries)
     replay.land(after=stop_after)
-    await_all(*start(replay.stream(files_per_trigger)))
+    await_all(*started())
 
 
 def _quarantine(replay: Replay, stream: DataFrame | None = None) -> StreamingQuery:

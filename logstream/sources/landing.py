@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from logstream.functions.time_buckets import bucket_name
 
 BATCH_DIR_COL = "_landing_batch"
+# A landed file has a row group for each of these bytes, so that several tasks can read a large one.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def _is_local(path: str) -> bool:
@@ -79,7 +81,7 @@ def land_batches(df: DataFrame, batch: Column, landing_dir: str, rank_base: int
     """
     keyed = df.withColumn(BATCH_DIR_COL, batch.cast("string"))
     # Hash-partitioning on the batch puts each batch in one task: one file per batch.
-    (keyed.repartition(BATCH_DIR_COL).write.mode("append")
+    (keyed.repartition(BATCH_DIR_COL).write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES)
      .partitionBy(BATCH_DIR_COL).parquet(landing_dir))
     spark = df.sparkSession
     files = _batch_files(spark, landing_dir)
@@ -95,6 +97,12 @@ def land_batches(df: DataFrame, batch: Column, landing_dir: str, rank_base: int
     return landed
 
 
+def landed_bytes(spark: SparkSession, landing_dir: str) -> int:
+    """Size of everything that a landing folder holds."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(root).getLength()
+
+
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
                  files_per_trigger: int = 1) -> DataFrame:
     """Read a landing folder as a stream, ``files_per_trigger`` files per micro-batch."""

@@ -25,6 +25,8 @@ from logstream.functions.time_buckets import HOURLY_PATTERN, bucket_name
 
 BATCH_ID_COL = "_batch_id"
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# Landed bytes of a micro-batch for each partition of the state of open windows.
+WINDOW_STATE_BYTES = 2 * 1024 * 1024
 FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
 LOCAL_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -66,6 +68,15 @@ def with_large_state(spark: SparkSession):
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"})
 
 
+def with_window_state(spark: SparkSession, batch_bytes: int):
+    """Start queries whose state holds no more than the open windows of a few micro-batches of ``batch_bytes``.
+
+    Every partition of the state writes files in each micro-batch, however small that is. So there are as many as the
+    micro-batches need, and not as many as a batch job over the whole input would have. A query keeps the number that it began with.
+    """
+    return started_with(spark, {"spark.sql.shuffle.partitions": str(1 + batch_bytes // WINDOW_STATE_BYTES)})
+
+
 def _started(spark, writer, checkpoint: str, once: bool, interval: str | None) -> StreamingQuery:
     """Start a query. Checkpoint files on a local disk are renamed by the JVM itself.
 

@@ -8,6 +8,8 @@ import pathlib
 import pytest
 from pyspark.sql import functions as F
 
+from logstream.operators import ingest
+from logstream.plans import streams
 from logstream.sources import landing, text_files
 from logstream.streaming import jobs, state, totals
 
@@ -148,3 +150,16 @@ def test_live_arrival_windows_close_while_idle(spark, scratch_dir):
         query.stop()
     # Every row lies in two sliding windows; all of them have closed.
     assert emitted == 60
+
+
+def test_window_state_has_as_many_partitions_as_its_micro_batches_need(spark):
+    table = spark.createDataFrame([(i, i, f"a {i}000") for i in range(3)], "line_id long, batch_no int, value string")
+    replay = streams.Replay(spark, table, F.col("batch_no"), "small-state")
+
+    def start(stream):
+        counts = jobs.windowed_counts(ingest.parse_event_lines(stream), ["key"], "event_time", "0 seconds", "1 second")
+        return [jobs.start(counts, "parquet", replay.path("out"), replay.path("ck"))]
+
+    streams.run_phases(replay, start)
+    assert {name for name in os.listdir(replay.path("ck/state/0")) if name.isdigit()} == {"0"}
+    assert spark.read.parquet(replay.path("out")).count() == 2
