@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstream.streaming.jobs import BATCH_ID_COL
 
+# Buckets written at the same time. The rows of one often lie in a single partition and keep a single core busy.
+BUCKETS_AT_ONCE = 16
+
 
 def sequence_handler(root: str, key_col: str = "kafka_partition") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler writing each bucket of a batch as a SequenceFile.
@@ -20,15 +26,22 @@ def sequence_handler(root: str, key_col: str = "kafka_partition") -> Callable[[D
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col(key_col).cast("int").alias("k"), "value", "bucket").persist()
+
+        def write(bucket: str) -> None:
+            folder = f"{root}/bucket={bucket}/{BATCH_ID_COL}={batch_id}"
+            pairs = rows.where(F.col("bucket") == bucket).select("k", "value").rdd.map(tuple)
+            pairs.saveAsNewAPIHadoopFile(
+                folder, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+                keyClass="org.apache.hadoop.io.IntWritable", valueClass="org.apache.hadoop.io.Text",
+                conf={"mapreduce.output.fileoutputformat.outputdir": folder,
+                      "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+
         try:
-            for (bucket,) in rows.select("bucket").distinct().collect():
-                folder = f"{root}/bucket={bucket}/{BATCH_ID_COL}={batch_id}"
-                pairs = rows.where(F.col("bucket") == bucket).select("k", "value").rdd.map(tuple)
-                pairs.saveAsNewAPIHadoopFile(
-                    folder, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-                    keyClass="org.apache.hadoop.io.IntWritable", valueClass="org.apache.hadoop.io.Text",
-                    conf={"mapreduce.output.fileoutputformat.outputdir": folder,
-                          "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+            buckets = [row.bucket for row in rows.select("bucket").distinct().collect()]
+            with ThreadPool(BUCKETS_AT_ONCE) as pool:
+                # Each thread needs local properties of its own.
+                tasks = [inheritable_thread_target(batch.sparkSession)(partial(write, bucket)) for bucket in buckets]
+                pool.map(lambda task: task(), tasks, chunksize=1)
         finally:
             rows.unpersist()
 

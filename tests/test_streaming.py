@@ -4,12 +4,16 @@ import contextlib
 import datetime as dt
 import os
 import pathlib
+import threading
+import unittest.mock
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from logstream.operators import ingest
 from logstream.plans import streams
+from logstream.sinks import sequence_files
 from logstream.sources import landing, text_files
 from logstream.streaming import jobs, state, totals
 
@@ -163,3 +167,18 @@ def test_window_state_has_as_many_partitions_as_its_micro_batches_need(spark):
     streams.run_phases(replay, start)
     assert {name for name in os.listdir(replay.path("ck/state/0")) if name.isdigit()} == {"0"}
     assert spark.read.parquet(replay.path("out")).count() == 2
+
+
+def test_buckets_of_a_sequence_archive_are_written_side_by_side(spark, scratch_dir):
+    waiting = threading.Barrier(2, timeout=60)
+    save = RDD.saveAsNewAPIHadoopFile
+
+    def saved(*args, **kwargs):
+        waiting.wait()
+        save(*args, **kwargs)
+
+    batch = spark.createDataFrame([(0, "x", "a"), (1, "y", "b"), (1, "z", "b")], "kafka_partition int, value string, bucket string")
+    with unittest.mock.patch.object(RDD, "saveAsNewAPIHadoopFile", saved):
+        sequence_files.sequence_handler(f"{scratch_dir}/archive")(batch, 0)
+    found = sorted(tuple(row) for row in sequence_files.read_sequence_archive(spark, f"{scratch_dir}/archive").collect())
+    assert found == [("a", 0, "x"), ("b", 1, "y"), ("b", 1, "z")]
