@@ -35,6 +35,8 @@ STOP_EVENT_BATCH = 720
 # Landing files per trigger for jobs whose output does not depend on
 # micro-batch boundaries; jobs with a watermark read one file per trigger.
 COARSE_TRIGGER_FILES = 30
+# Landing files of a recording whose micro-batches make no difference to the result.
+MOST_SPANS = 120
 # What a device's profile holds, next to its id.
 PROFILE_COLUMNS = ["uid", "appid", "area", "os", "ch", "vs", "ts"]
 # Target size and age of rolled archive files.
@@ -81,9 +83,16 @@ def event_replay(spark: SparkSession, data_dir: str, label: str) -> Replay:
     return Replay(spark, read_table(spark, data_dir, EVENT_LINES), F.col("batch_no"), label)
 
 
+def equal_spans(table: DataFrame, position: Column, least: int) -> Column:
+    """Number rows by spans of ``position``, each ``least`` long or longer, so that there are ``MOST_SPANS`` at most."""
+    low, high = table.agg(F.min(position), F.max(position)).first()
+    length = least if low is None else max(least, -(-(high - low + 1) // MOST_SPANS))
+    return F.floor((position - F.lit(low or 0)) / length)
+
+
 def text_replay(spark: SparkSession, data_dir: str, label: str) -> Replay:
     lines = read_table(spark, data_dir, TEXT_LINES)
-    return Replay(spark, lines, F.lpad(F.floor(F.col("line_id") / 500).cast("string"), 12, "0"), label)
+    return Replay(spark, lines, equal_spans(lines, F.col("line_id"), 500), label)
 
 
 def await_all(*queries: StreamingQuery) -> None:

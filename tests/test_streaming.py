@@ -169,6 +169,13 @@ def test_window_state_has_as_many_partitions_as_its_micro_batches_need(spark):
     assert spark.read.parquet(replay.path("out")).count() == 2
 
 
+def test_long_recordings_land_in_a_bounded_number_of_files(spark):
+    ids = spark.range(0, 10_000_000, 997)
+    span = streams.equal_spans(ids, F.col("id"), 500)
+    assert ids.select(span.alias("span")).distinct().count() == streams.MOST_SPANS
+    assert [row[0] for row in spark.range(998, 1002).select(streams.equal_spans(spark.range(1200), F.col("id"), 500)).collect()] == [1, 1, 2, 2]
+
+
 def test_buckets_of_a_sequence_archive_are_written_side_by_side(spark, scratch_dir):
     waiting = threading.Barrier(2, timeout=60)
     save = RDD.saveAsNewAPIHadoopFile
