@@ -521,14 +521,17 @@ def recorded_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs per channel in 10-second windows of arrival time, from a recording of topics that idle at times.
 
     The heartbeat topic goes on while the others idle, and moves the watermark that closes windows. The recording is
-    replayed in micro-batches of 5 seconds of arrival.
+    replayed in the order of arrival, so no record is late, however much time a micro-batch covers: 5 seconds, or more in
+    a long recording.
     """
-    step = F.floor(F.unix_seconds("arrival_ts") / 5)
-    replay = Replay(spark, read_table(spark, data_dir, TOPIC_RECORDS), step, "recorded-arrival")
+    records = read_table(spark, data_dir, TOPIC_RECORDS)
+    replay = Replay(spark, records, equal_spans(records, F.unix_seconds("arrival_ts"), 5), "recorded-arrival")
     replay.land()
     out = replay.path("out")
     counts = jobs.heartbeat_windows(replay.stream(), "startup", "heartbeat", "10 seconds")
-    await_all(jobs.start(counts, "parquet", out, replay.path("ck")))
+    with replay.window_state():
+        query = jobs.start(counts, "parquet", out, replay.path("ck"))
+    await_all(query)
     return spark.read.parquet(out)
 
 

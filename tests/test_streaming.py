@@ -189,3 +189,15 @@ def test_buckets_of_a_sequence_archive_are_written_side_by_side(spark, scratch_d
         sequence_files.sequence_handler(f"{scratch_dir}/archive")(batch, 0)
     found = sorted(tuple(row) for row in sequence_files.read_sequence_archive(spark, f"{scratch_dir}/archive").collect())
     assert found == [("a", 0, "x"), ("b", 1, "y"), ("b", 1, "z")]
+
+
+def test_recorded_windows_hold_all_logs_of_a_long_recording(spark, scratch_dir):
+    start = dt.datetime(2026, 3, 8, 8)
+    records = [("startup", bytearray(b'{"ch":"a"}'), start + dt.timedelta(seconds=s)) for s in (1, 2, 11, 900, 901, 5000, 9003)]
+    records += [("heartbeat", None, start + dt.timedelta(seconds=s)) for s in (12, 3000, 9001)]
+    table = spark.createDataFrame(records, "topic string, value binary, arrival_ts timestamp")
+    table.write.parquet(f"{scratch_dir}/topic_records.parquet")
+    found = streams.recorded_arrival_windows(spark, scratch_dir)
+    # The window of the last log is still open.
+    assert sorted((int(row.start), row.cnt) for row in found.select(F.unix_seconds("window_start").alias("start"), "cnt").collect()) == [
+        (1772956800 + s, n) for s, n in ((0, 2), (10, 1), (900, 2), (5000, 1))]
