@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from logstream.streaming.jobs import beside_state
+
 _TOTAL_STATE = T.StructType([T.StructField("total", T.LongType())])
 _WINDOW_STATE = T.StructType([T.StructField("n", T.LongType()),
                               T.StructField("tail", T.ArrayType(T.LongType()))])
@@ -63,7 +65,7 @@ def totals_changelog(stream: DataFrame, key: str, time_col: str) -> DataFrame:
         yield pd.DataFrame({"minute": counts["minute"].min(), "is_add": [is_add for is_add, _ in changes], key: [key_values[0]] * len(changes),
                             "total": [total for _, total in changes]})
 
-    return counted.groupBy(key).applyInPandasWithState(change, schema, _TOTAL_STATE, "append", GroupStateTimeout.NoTimeout)
+    return beside_state(counted).groupBy(key).applyInPandasWithState(change, schema, _TOTAL_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def count_windows_stream(stream: DataFrame, key: str, order: Sequence[str], size: int,

@@ -169,6 +169,16 @@ def test_window_state_has_as_many_partitions_as_its_micro_batches_need(spark):
     assert spark.read.parquet(replay.path("out")).count() == 2
 
 
+def test_small_micro_batches_reach_their_state_without_a_shuffle(spark, scratch_dir, capsys):
+    schema = _land(spark, [(1, 0, "a 1000", 0), (2, 0, "b 2000", 0), (3, 1, "a 9000", 1)], "line_id long, batch_no int, value string, b int", f"{scratch_dir}/in")
+    with jobs.with_window_state(spark, 1000), jobs.stopping_after_data(spark):
+        query = jobs.start(_window_stream(spark, f"{scratch_dir}/in", schema), "parquet", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    _run(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Exchange" not in plan
+
+
 def test_long_recordings_land_in_a_bounded_number_of_files(spark):
     ids = spark.range(0, 10_000_000, 997)
     span = streams.equal_spans(ids, F.col("id"), 500)
