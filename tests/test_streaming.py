@@ -179,6 +179,18 @@ def test_small_micro_batches_reach_their_state_without_a_shuffle(spark, scratch_
     assert "StateStoreSave" in plan and "Exchange" not in plan
 
 
+def test_only_large_micro_batches_generate_code(spark, scratch_dir, capsys):
+    schema = _land(spark, [(1, 0, "a 1000", 0), (2, 1, "a 9000", 1)], "line_id long, batch_no int, value string, b int", f"{scratch_dir}/in")
+    for name, batch_bytes in (("small", 1000), ("large", 1_000_000)):
+        with jobs.with_window_state(spark, batch_bytes):
+            query = jobs.start(_window_stream(spark, f"{scratch_dir}/in", schema), "parquet", f"{scratch_dir}/{name}", f"{scratch_dir}/ck-{name}")
+        _run(query)
+        query.explain()
+        # Spark marks the steps of generated code with a star.
+        assert ("*(" in capsys.readouterr().out) == (name == "large")
+    assert spark.read.parquet(f"{scratch_dir}/small").collect() == spark.read.parquet(f"{scratch_dir}/large").collect() != []
+
+
 def test_long_recordings_land_in_a_bounded_number_of_files(spark):
     ids = spark.range(0, 10_000_000, 997)
     span = streams.equal_spans(ids, F.col("id"), 500)
