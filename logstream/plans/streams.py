@@ -112,16 +112,15 @@ def run_phases(replay: Replay, start: Callable[[DataFrame], list[StreamingQuery]
         with replay.window_state() if files_per_trigger == 1 else nullcontext():
             return start(replay.stream(files_per_trigger))
 
-    if stop_after is None:
-        replay.land()
+    # The queries set up their sources after they have started.
+    with landing.few_listing_tasks(replay.spark), jobs.with_local_files(replay.spark, replay.root):
+        if stop_after is not None:
+            replay.land(upto=stop_after)
+            with jobs.stopping_after_data(replay.spark):
+                queries = started()
+            await_all(*queries)
+        replay.land(after=stop_after)
         await_all(*started())
-        return
-    replay.land(upto=stop_after)
-    with jobs.stopping_after_data(replay.spark):
-        queries = started()
-    await_all(*queries)
-    replay.land(after=stop_after)
-    await_all(*started())
 
 
 def _quarantine(replay: Replay, stream: DataFrame | None = None) -> StreamingQuery:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logstream.functions.time_buckets import bucket_name
+from logstream.session import started_with
 
 BATCH_DIR_COL = "_landing_batch"
 # A landed file has a row group for each of these bytes, so that several tasks can read a large one.
@@ -80,8 +81,10 @@ def land_batches(df: DataFrame, batch: Column, landing_dir: str, rank_base: int
     later call so its files sort after the earlier ones.
     """
     keyed = df.withColumn(BATCH_DIR_COL, batch.cast("string"))
-    # Hash-partitioning on the batch puts each batch in one task: one file per batch.
-    (keyed.repartition(BATCH_DIR_COL).write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES)
+    # Hash-partitioning on the batch puts each batch in one task: one file per batch. Given their number, the partitions
+    # of a small table stay apart, so that not one task writes all files.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (keyed.repartition(tasks, BATCH_DIR_COL).write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES)
      .partitionBy(BATCH_DIR_COL).parquet(landing_dir))
     spark = df.sparkSession
     files = _batch_files(spark, landing_dir)
@@ -103,6 +106,11 @@ def landed_bytes(spark: SparkSession, landing_dir: str) -> int:
     return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(root).getLength()
 
 
+def few_listing_tasks(spark: SparkSession):
+    """Let each core list many landed batches, for queries that start and read here. By default each batch's folder takes a task."""
+    return started_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)})
+
+
 def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
                  files_per_trigger: int = 1) -> DataFrame:
     """Read a landing folder as a stream, ``files_per_trigger`` files per micro-batch."""
